@@ -52,3 +52,38 @@ def rank_by_gap(comparison: DataFrame) -> DataFrame:
     ranked = rank_within(comparison, ["scraped_date"], [F.col("price_diff").desc(), F.col("pos")])
     return ranked.select("scraped_date", "rank", "pos", "home_sku", "rival_sku", "product", "price_diff",
                          "diff_pct", "position")
+
+
+DAILY_COLUMNS = ["scraped_date", "home_sku", "rival_sku", "product", "home_final", "rival_final", "home_discount",
+                 "rival_discount", "price_diff", "diff_pct", "position"]
+
+
+def compare_pairs(pairs: DataFrame, listings: DataFrame, home: str = "home", rival: str = "rival",
+                  tolerance: float = 2) -> DataFrame:
+    """Prices of matcher pairs (scraped_date, home_sku, rival_sku) side by side; product is the home name."""
+    joined = (
+        pairs.select("scraped_date", "home_sku", "rival_sku")
+        .join(side_prices(listings, home, "home"), ["scraped_date", "home_sku"])
+        .join(side_prices(listings, rival, "rival"), ["scraped_date", "rival_sku"])
+        .withColumn("product", F.col("home_name"))
+    )
+    return with_gap(joined, tolerance).select(*DAILY_COLUMNS)
+
+
+def latest_day(listings: DataFrame) -> DataFrame:
+    """The listings of the greatest scraped_date (an equi-join with a one-row aggregate)."""
+    last = listings.agg(F.max("scraped_date").alias("scraped_date"))
+    return listings.join(F.broadcast(last), "scraped_date")
+
+
+def home_dearer_latest_day(listings: DataFrame, aliases: DataFrame, home: str = "home", rival: str = "rival",
+                           tolerance: float = 2) -> DataFrame:
+    """On the latest day, matched products home sells for more than the rival, largest gap first."""
+    from shelfprice.functions.pricing import HOME_DEARER
+    from shelfprice.operators.matching import match_products
+    day = latest_day(listings)
+    pairs = match_products(day, aliases, home, rival)
+    dearer = compare_pairs(pairs, day, home, rival, tolerance).where(F.col("position") == HOME_DEARER)
+    ranked = rank_within(dearer, ["scraped_date"], [F.col("price_diff").desc(), F.col("home_sku"), F.col("rival_sku")])
+    return ranked.select("scraped_date", "home_sku", "rival_sku", "rank", "product", "home_final", "rival_final",
+                         "price_diff", "diff_pct")
