@@ -71,9 +71,8 @@ def compare_pairs(pairs: DataFrame, listings: DataFrame, home: str = "home", riv
 
 
 def latest_day(listings: DataFrame) -> DataFrame:
-    """The listings of the greatest scraped_date (an equi-join with a one-row aggregate)."""
-    last = listings.agg(F.max("scraped_date").alias("scraped_date"))
-    return listings.join(F.broadcast(last), "scraped_date")
+    """The listings of the greatest scraped_date (a scalar subquery, evaluated once)."""
+    return listings.where(F.col("scraped_date") == listings.agg(F.max("scraped_date")).scalar())
 
 
 def home_dearer_latest_day(listings: DataFrame, aliases: DataFrame, home: str = "home", rival: str = "rival",

@@ -9,14 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfprice.operators import approx as approx_ops
 from shelfprice.operators import attributes as attributes_ops
+from shelfprice.operators import clusters as cluster_ops
 from shelfprice.operators import compare as compare_ops
 from shelfprice.operators import conform as conform_ops
+from shelfprice.operators import forecast as forecast_ops
+from shelfprice.operators import history as history_ops
 from shelfprice.operators import insights as insight_ops
 from shelfprice.operators import listings as listing_ops
 from shelfprice.operators import matching as matching_ops
 from shelfprice.operators import merge as merge_ops
 from shelfprice.operators import normalize as normalize_ops
+from shelfprice.operators import prompts as prompt_ops
+from shelfprice.operators import quality as quality_ops
+from shelfprice.operators import report as report_ops
+from shelfprice.operators import scoring as scoring_ops
+from shelfprice.plans import daily as daily_jobs
+from shelfprice.plans import ingest as ingest_jobs
+from shelfprice.session import fresh_dir
+from shelfprice.sources import store
 from shelfprice.sources import payloads as payload_src
 from shelfprice.sources import tables
 
@@ -175,3 +187,152 @@ def compare_matched(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_by_gap(spark: SparkSession, root: str) -> DataFrame:
     return compare_ops.rank_by_gap(compare_matched(spark, root))
+
+
+
+# History analytics.
+def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    return history_ops.price_change_events(_l(spark, root))
+
+
+def promotion_runs(spark: SparkSession, root: str) -> DataFrame:
+    return history_ops.promotion_runs(_l(spark, root))
+
+
+def stock_outage_runs(spark: SparkSession, root: str) -> DataFrame:
+    return history_ops.stock_outage_runs(_l(spark, root))
+
+
+def listing_churn(spark: SparkSession, root: str) -> DataFrame:
+    return history_ops.listing_churn(_l(spark, root))
+
+
+def price_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    return history_ops.price_anomaly_flags(_l(spark, root))
+
+
+def observation_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return history_ops.observation_conflicts(tables.observations(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return history_ops.late_arrivals(tables.observations(spark, root))
+
+
+def gap_history(spark: SparkSession, root: str) -> DataFrame:
+    return history_ops.gap_history(compare_matched(spark, root))
+
+
+def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx_ops.approx_distinct_products(tables.observations(spark, root))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx_ops.approx_price_quantiles(tables.observations(spark, root))
+
+
+def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality_ops.feed_quality_report(tables.payloads(spark, root))
+
+
+def price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast_ops.price_forecast(_l(spark, root))
+
+
+def product_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return cluster_ops.product_identity_clusters(tables.insights(spark, root), _l(spark, root))
+
+
+def learned_pair_scorer(spark: SparkSession, root: str) -> DataFrame:
+    scored, _auc = scoring_ops.learned_pair_scorer(_l(spark, root), tables.insights(spark, root),
+                                                   tables.brand_aliases(spark, root))
+    return scored
+
+
+# Report tables over the day's comparison.
+def position_overview(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.position_overview(compare_matched(spark, root))
+
+
+def vulnerabilities(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.vulnerabilities(compare_matched(spark, root))
+
+
+def strengths(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.strengths(compare_matched(spark, root))
+
+
+def promotion_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.promotion_comparison(compare_matched(spark, root))
+
+
+def comparability_flags(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.comparability_flags(compare_matched(spark, root), _l(spark, root),
+                                          tables.brand_aliases(spark, root))
+
+
+def action_items(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.action_items(compare_matched(spark, root), _l(spark, root), tables.brand_aliases(spark, root))
+
+
+def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.brand_price_index(compare_matched(spark, root), _l(spark, root),
+                                        tables.brand_aliases(spark, root))
+
+
+def pricing_report(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.pricing_report(compare_matched(spark, root), _l(spark, root), tables.brand_aliases(spark, root))
+
+
+def comparison_digest(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.comparison_digest(compare_matched(spark, root))
+
+
+# Prompts for an external matcher or report writer.
+def candidate_sample(spark: SparkSession, root: str) -> DataFrame:
+    return prompt_ops.candidate_sample(_l(spark, root))
+
+
+def candidate_digest(spark: SparkSession, root: str) -> DataFrame:
+    return prompt_ops.candidate_digest(_l(spark, root))
+
+
+def assemble_prompts(spark: SparkSession, root: str) -> DataFrame:
+    matches = prompt_ops.match_prompts(prompt_ops.candidate_digest(_l(spark, root)))
+    reports = prompt_ops.report_prompts(report_ops.comparison_digest(compare_matched(spark, root)))
+    return matches.unionByName(reports)
+
+
+def complete_prompts(spark: SparkSession, root: str) -> DataFrame:
+    return prompt_ops.complete_prompts(assemble_prompts(spark, root), daily_jobs.offline_matcher)
+
+
+# Jobs, each run against a fresh store below the session's checkpoint folder.
+def ingest_home_feed(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_jobs.ingest_home_feed(spark, tables.payloads(spark, root), fresh_dir(spark, "ingest_home_feed"))
+
+
+def ingest_rival_pages(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_jobs.ingest_rival_pages(spark, tables.payloads(spark, root), fresh_dir(spark, "ingest_rival_pages"))
+
+
+def _seeded_store(spark, root, name, with_insights=False):
+    work = fresh_dir(spark, name)
+    store.seed_listings(spark, work, _l(spark, root))
+    if with_insights:
+        tables.insights(spark, root).write.mode("append").parquet(store.path(work, "insights"))
+    return work
+
+
+def analyze_pricing_run(spark: SparkSession, root: str) -> DataFrame:
+    work = _seeded_store(spark, root, "analyze_pricing_run", with_insights=True)
+    return daily_jobs.analyze_pricing_run(spark, _l(spark, root), work, tables.brand_aliases(spark, root))
+
+
+def daily_match_compare_report(spark: SparkSession, root: str) -> DataFrame:
+    return daily_jobs.daily_match_compare_report(spark, _l(spark, root), tables.brand_aliases(spark, root),
+                                                 fresh_dir(spark, "daily_match_compare_report"))
+
+
+def model_match_run(spark: SparkSession, root: str) -> DataFrame:
+    return daily_jobs.model_match_run(spark, _l(spark, root), fresh_dir(spark, "model_match_run"))
