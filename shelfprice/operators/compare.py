@@ -86,3 +86,33 @@ def home_dearer_latest_day(listings: DataFrame, aliases: DataFrame, home: str =
     ranked = rank_within(dearer, ["scraped_date"], [F.col("price_diff").desc(), F.col("home_sku"), F.col("rival_sku")])
     return ranked.select("scraped_date", "home_sku", "rival_sku", "rank", "product", "home_final", "rival_final",
                          "price_diff", "diff_pct")
+
+
+def _compare_sql() -> str:
+    from shelfprice.operators.insights import LATEST_MATCH_SET_SQL
+    from shelfprice.operators.listings import PRICE_LOOKUP_SQL
+    from shelfprice.sqltext import py_round_sql
+    gap = "CAST(h.final_price - r.final_price AS DECIMAL(11,2))"
+    pct = py_round_sql(f"CAST({gap} AS DOUBLE) / CAST(r.final_price AS DOUBLE) * 100.0", 1)
+    return f"""
+WITH m AS ({LATEST_MATCH_SET_SQL}), lk AS ({PRICE_LOOKUP_SQL})
+SELECT m.scraped_date, m.pos, m.home_sku, m.rival_sku, coalesce(m.product_name, h.name) AS product,
+       h.name AS home_name, h.regular_price AS home_regular, h.final_price AS home_final,
+       h.discount_percent AS home_discount, h.promotion_text AS home_promo, h.stock_status AS home_stock,
+       r.name AS rival_name, r.regular_price AS rival_regular, r.final_price AS rival_final,
+       r.discount_percent AS rival_discount, r.promotion_text AS rival_promo, r.stock_status AS rival_stock,
+       {gap} AS price_diff,
+       CASE WHEN CAST(r.final_price AS DOUBLE) = 0 THEN 0.0 ELSE {pct} END AS diff_pct,
+       CASE WHEN {gap} > 2 THEN 'home_dearer' WHEN {gap} < -2 THEN 'home_cheaper' ELSE 'similar' END AS position
+FROM m JOIN lk h ON h.source = 'home' AND h.scraped_date = m.scraped_date AND h.sku = m.home_sku
+       JOIN lk r ON r.source = 'rival' AND r.scraped_date = m.scraped_date AND r.sku = m.rival_sku
+"""
+
+
+COMPARE_MATCHED_SQL = _compare_sql()
+
+RANK_BY_GAP_SQL = f"""
+SELECT scraped_date, CAST(row_number() OVER (PARTITION BY scraped_date ORDER BY price_diff DESC, pos) AS INTEGER)
+       AS rank, pos, home_sku, rival_sku, product, price_diff, diff_pct, position
+FROM ({COMPARE_MATCHED_SQL})
+"""

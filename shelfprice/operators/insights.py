@@ -135,3 +135,62 @@ def snapshot_readiness(listings: DataFrame, pairs: DataFrame, home: str = "home"
               .when(F.col("joined_pairs") == 0, F.lit("no_joined_pairs")).otherwise(F.lit("ready")))
     return out.select("scraped_date", "home_rows", "rival_rows", F.col("match_pairs").cast("long"),
                       F.col("joined_pairs").cast("long"), status.alias("status"))
+
+
+PARSE_MATCHES_SQL = """
+WITH s AS (SELECT id, created_at, content FROM insights
+           WHERE insight_type = 'product_matches' AND json_valid(content) AND json_type(content) = 'ARRAY'),
+e AS (SELECT id, created_at, content, unnest(range(CAST(json_array_length(content) AS BIGINT))) AS pos FROM s),
+x AS (SELECT id, created_at, pos, json_extract(content, '$[' || pos || ']') AS e FROM e)
+SELECT id AS insight_id, created_at, pos, json_extract_string(e, '$.home_id') AS home_sku,
+       json_extract_string(e, '$.rival_id') AS rival_sku, json_extract_string(e, '$.product_name') AS product_name
+FROM x WHERE json_type(e) = 'OBJECT' AND json_extract_string(e, '$.home_id') IS NOT NULL
+  AND json_extract_string(e, '$.rival_id') IS NOT NULL
+"""
+
+LATEST_MATCH_SET_SQL = f"""
+WITH days AS (SELECT DISTINCT scraped_date FROM price_listings),
+pick AS (SELECT d.scraped_date,
+           (SELECT i.id FROM insights i WHERE i.insight_type = 'product_matches' AND i.created_at IS NOT NULL
+              AND i.created_at < CAST(d.scraped_date + INTERVAL 1 DAY AS TIMESTAMP)
+            ORDER BY i.created_at DESC, i.id DESC LIMIT 1) AS insight_id FROM days d),
+p AS ({PARSE_MATCHES_SQL})
+SELECT pick.scraped_date, pick.insight_id, p.pos, p.home_sku, p.rival_sku, p.product_name
+FROM pick JOIN p ON p.insight_id = pick.insight_id
+"""
+
+VALIDATE_MATCHES_SQL = f"""
+WITH m AS ({LATEST_MATCH_SET_SQL})
+SELECT m.scraped_date, m.pos, m.home_sku, m.rival_sku, h.sku IS NOT NULL AND r.sku IS NOT NULL AS known,
+       CASE WHEN h.sku IS NOT NULL AND r.sku IS NOT NULL THEN NULL WHEN r.sku IS NOT NULL THEN 'unknown_home'
+            WHEN h.sku IS NOT NULL THEN 'unknown_rival' ELSE 'unknown_both' END AS reason
+FROM m LEFT JOIN price_listings h ON h.source = 'home' AND h.scraped_date = m.scraped_date AND h.sku = m.home_sku
+       LEFT JOIN price_listings r ON r.source = 'rival' AND r.scraped_date = m.scraped_date AND r.sku = m.rival_sku
+"""
+
+SNAPSHOT_READINESS_SQL = f"""
+WITH v AS ({VALIDATE_MATCHES_SQL}),
+c AS (SELECT scraped_date, count_if(source = 'home') AS home_rows, count_if(source = 'rival') AS rival_rows
+      FROM price_listings GROUP BY scraped_date),
+k AS (SELECT scraped_date, count(*) AS match_pairs, count_if(known) AS joined_pairs FROM v GROUP BY scraped_date)
+SELECT c.scraped_date, c.home_rows, c.rival_rows, CAST(coalesce(k.match_pairs, 0) AS BIGINT) AS match_pairs,
+       CAST(coalesce(k.joined_pairs, 0) AS BIGINT) AS joined_pairs,
+       CASE WHEN c.home_rows = 0 THEN 'no_home' WHEN c.rival_rows = 0 THEN 'no_rival'
+            WHEN coalesce(k.match_pairs, 0) = 0 THEN 'no_match_set'
+            WHEN coalesce(k.joined_pairs, 0) = 0 THEN 'no_joined_pairs' ELSE 'ready' END AS status
+FROM c LEFT JOIN k ON k.scraped_date = c.scraped_date
+"""
+
+RECENT_INSIGHTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id DESC) AS INTEGER) AS rank,
+       id, insight_type, content, created_at
+FROM insights ORDER BY created_at DESC NULLS FIRST, id DESC LIMIT 10
+"""
+
+LATEST_INSIGHTS_SQL = f"""
+WITH r AS ({RECENT_INSIGHTS_SQL}),
+f AS (SELECT *, CASE WHEN insight_type = 'pricing_analysis' THEN 'analysis'
+                     WHEN insight_type IN ('product_matches', 'product_matches_raw') THEN 'matches' END AS family FROM r)
+SELECT family, id, insight_type, content, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY family ORDER BY rank) AS n FROM f WHERE family IS NOT NULL) WHERE n = 1
+"""

@@ -212,3 +212,42 @@ def pricing_report(comparison: DataFrame, listings: DataFrame, aliases: DataFram
                           F.concat(F.lit("### Promotions\n"), F.coalesce("promotions", F.lit("none"))),
                           F.concat(F.lit("### Actions\n"), F.coalesce("actions", F.lit("none"))))
     return out.select("scraped_date", F.lit("pricing_analysis").alias("insight_type"), content.alias("content"))
+
+
+def _over_comparison(body: str) -> str:
+    from shelfprice.operators.compare import COMPARE_MATCHED_SQL
+    return f"WITH c AS ({COMPARE_MATCHED_SQL})\n{body}"
+
+
+POSITION_OVERVIEW_SQL = _over_comparison("""
+SELECT scraped_date, count(*) AS pairs, count_if(position = 'home_dearer') AS dearer,
+       count_if(position = 'home_cheaper') AS cheaper, count_if(position = 'similar') AS similar,
+       CAST(sum(price_diff) AS DOUBLE) / CAST(count(price_diff) AS DOUBLE) AS mean_gap,
+       CAST(sum(home_final) AS DECIMAL(20,2)) AS home_total, CAST(sum(rival_final) AS DECIMAL(20,2)) AS rival_total,
+       CASE WHEN sum(rival_final) <> 0 THEN CAST(sum(home_final) AS DOUBLE) / CAST(sum(rival_final) AS DOUBLE) END
+         AS basket_ratio
+FROM c GROUP BY scraped_date
+""")
+
+_PRIORITY_SQL = """
+SELECT scraped_date, CAST(row_number() OVER (PARTITION BY scraped_date ORDER BY {order}) AS INTEGER) AS priority,
+       pos, product, home_final, rival_final, home_discount, rival_discount, price_diff, diff_pct
+FROM c WHERE position = '{position}'
+"""
+VULNERABILITIES_SQL = _over_comparison(_PRIORITY_SQL.format(order="price_diff DESC, diff_pct DESC, pos",
+                                                            position="home_dearer"))
+STRENGTHS_SQL = _over_comparison(_PRIORITY_SQL.format(order="price_diff, diff_pct, pos", position="home_cheaper"))
+
+PROMOTION_COMPARISON_SQL = _over_comparison("""
+, s AS (SELECT scraped_date, pos, product, 'home' AS side, home_discount AS discount, home_promo AS promo FROM c
+        UNION ALL
+        SELECT scraped_date, pos, product, 'rival' AS side, rival_discount, rival_promo FROM c),
+t AS (SELECT scraped_date, side, product AS top_product FROM (
+        SELECT *, row_number() OVER (PARTITION BY scraped_date, side ORDER BY discount DESC, pos) AS n FROM s)
+      WHERE n = 1)
+SELECT s.scraped_date, s.side, count(*) AS pairs,
+       count_if(discount > 0) / count(*) AS discounted_share, count_if(promo <> '') / count(*) AS promo_share,
+       CAST(sum(discount) AS DOUBLE) / CAST(count(discount) AS DOUBLE) AS mean_discount, max(discount) AS max_discount,
+       any_value(t.top_product) AS top_product
+FROM s JOIN t ON t.scraped_date = s.scraped_date AND t.side = s.side GROUP BY s.scraped_date, s.side
+""")
