@@ -42,7 +42,8 @@ def brand_of_names(names: DataFrame, aliases: DataFrame) -> DataFrame:
     map-side join whose cost is linear in the number of distinct names.
     """
     dictionary = F.broadcast(_checked_aliases(aliases))
-    hits = names.join(dictionary, F.lower(F.col("name")).contains(F.col("_alias")))
+    lowered = names.withColumn("_lower", F.lower(F.col("name")))
+    hits = lowered.join(dictionary, F.col("_lower").contains(F.col("_alias")))
     order = F.struct((-F.length("_alias")).alias("l"), F.col("brand").alias("b"), F.col("_alias").alias("a"))
     best = F.min_by(F.struct("brand", "_alias"), order)
     return hits.groupBy("name").agg(best.alias("_best")).select(

@@ -85,13 +85,33 @@ def upsert_listings(spark: SparkSession, root: str, incoming: DataFrame) -> list
     if not parts:
         return []
     stored = read_listings(spark, root)
-    next_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    next_id = id_watermark(spark, root)
     merged = reduce_keys(stored.where(partition_filter(parts)), incoming)
-    merged = assign_new_ids(merged, int(next_id)).checkpoint()
+    merged = assign_new_ids(merged, next_id).checkpoint()
+    top = merged.agg(F.max("id")).first()[0]
     write_listing_partitions(merged, root)
+    set_id_watermark(spark, root, max(next_id, int(top or 0)))
     return parts
 
 
+def id_watermark(spark: SparkSession, root: str) -> int:
+    """The largest id ever given out in this store.
+
+    Kept in a one-row file so that an upsert does not scan every stored id; computed
+    from the table only when the file is missing (a store seeded from elsewhere).
+    """
+    marker = path(root, "_meta", "id_watermark")
+    if path_exists(spark, marker):
+        return int(spark.read.parquet(marker).first()[0])
+    value = read_listings(spark, root).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    return int(value)
+
+
+def set_id_watermark(spark: SparkSession, root: str, value: int) -> None:
+    spark.createDataFrame([(int(value),)], "id_watermark long").coalesce(1).write.mode("overwrite") \
+        .parquet(path(root, "_meta", "id_watermark"))
+
+
 def insight_id(insight_type, day) -> F.Column:
     """A deterministic positive id for one insight of a type and day."""
     return F.abs(F.xxhash64(F.lit("shelfprice"), insight_type, day.cast("string")))

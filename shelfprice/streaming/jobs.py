@@ -82,7 +82,7 @@ def _log_and_rebuild(spark: SparkSession, root: str, observations: DataFrame, ba
     conformed.unpersist()
     logged = spark.read.parquet(path(root, "observations", f"batch_id={batch_id}"))
     parts = store.touched(logged)
-    rebuild_partitions(spark, root, parts)
+    rebuild_partitions(spark, root, parts, batch_id)
     return parts
 
 
