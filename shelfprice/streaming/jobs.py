@@ -49,7 +49,7 @@ def _dedup_batch(root: str):
         ).select("payload_id", "d.*", "first_landed_at", "deliveries")
         earlier = read_log(spark, root, "dedup_log")
         agg.write.mode("overwrite").parquet(path(root, "dedup_log", f"batch_id={batch_id}"))
-        fresh = spark.read.parquet(path(root, "dedup_log", f"batch_id={batch_id}"))
+        fresh = spark.read.schema(agg.schema).parquet(path(root, "dedup_log", f"batch_id={batch_id}"))
         if earlier is not None:
             fresh = fresh.join(earlier.where(F.col("batch_id") < batch_id).select("payload_id"), "payload_id",
                                "left_anti")
@@ -78,9 +78,10 @@ def payload_dedup_table(spark: SparkSession, root: str) -> DataFrame:
 def _log_and_rebuild(spark: SparkSession, root: str, observations: DataFrame, batch_id: int) -> list[tuple]:
     conformed = conform_listings(observations).persist()
     rejected_rows(conformed).write.mode("overwrite").parquet(path(root, "quarantine", "rows", f"batch_id={batch_id}"))
-    log_batch(valid_rows(conformed), root, "observations", batch_id)
+    valid = valid_rows(conformed)
+    log_batch(valid, root, "observations", batch_id)
     conformed.unpersist()
-    logged = spark.read.parquet(path(root, "observations", f"batch_id={batch_id}"))
+    logged = spark.read.schema(valid.schema).parquet(path(root, "observations", f"batch_id={batch_id}"))
     parts = store.touched(logged)
     rebuild_partitions(spark, root, parts, batch_id)
     return parts
@@ -117,12 +118,12 @@ def _payload_batch(root: str, home: str, rival: str):
             once = once.join(earlier.where(F.col("batch_id") < batch_id).select("payload_id"), "payload_id",
                              "left_anti")
         once.write.mode("overwrite").parquet(path(root, "payload_log", f"batch_id={batch_id}"))
-        fresh = spark.read.parquet(path(root, "payload_log", f"batch_id={batch_id}"))
+        fresh = spark.read.schema(once.schema).parquet(path(root, "payload_log", f"batch_id={batch_id}"))
         rejected_payloads(fresh, home, rival).write.mode("overwrite").parquet(
             path(root, "quarantine", "payloads", f"batch_id={batch_id}"))
         products = union_sources(normalize_api_products(fresh, home), normalize_page_products(fresh, rival))
         products.write.mode("overwrite").parquet(path(root, "products", f"batch_id={batch_id}"))
-        logged = spark.read.parquet(path(root, "products", f"batch_id={batch_id}"))
+        logged = spark.read.schema(products.schema).parquet(path(root, "products", f"batch_id={batch_id}"))
         _log_and_rebuild(spark, root, as_observations(logged), batch_id)
     return handle
 
