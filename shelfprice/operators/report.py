@@ -251,3 +251,29 @@ SELECT s.scraped_date, s.side, count(*) AS pairs,
        any_value(t.top_product) AS top_product
 FROM s JOIN t ON t.scraped_date = s.scraped_date AND t.side = s.side GROUP BY s.scraped_date, s.side
 """)
+
+
+def member_price_gap(comparison: DataFrame, listings: DataFrame, home: str = "home", tolerance: float = 2) -> DataFrame:
+    """Matched pairs where home offers a loyalty price: that price against the rival's selling price.
+
+    Shows whether members get a price at or below the rival even where the shelf price is
+    dearer. Pairs without a positive member price are left out.
+    """
+    from shelfprice.functions.pricing import price_position
+    members = listings.where((F.col("source") == home) & (F.col("member_price") > 0)).select(
+        "scraped_date", F.col("sku").alias("home_sku"), F.col("member_price").alias("home_member"))
+    joined = comparison.join(members, ["scraped_date", "home_sku"])
+    gap = (F.col("home_member") - F.col("rival_final")).cast("decimal(11,2)")
+    return joined.select("scraped_date", "pos", "home_sku", "rival_sku", "product", "home_final", "home_member",
+                         "rival_final", "price_diff", gap.alias("member_gap"),
+                         price_position(gap, tolerance).alias("member_position"))
+
+
+MEMBER_PRICE_GAP_SQL = _over_comparison("""
+SELECT c.scraped_date, c.pos, c.home_sku, c.rival_sku, c.product, c.home_final, l.member_price AS home_member,
+       c.rival_final, c.price_diff, CAST(l.member_price - c.rival_final AS DECIMAL(11,2)) AS member_gap,
+       CASE WHEN l.member_price - c.rival_final > 2 THEN 'home_dearer'
+            WHEN l.member_price - c.rival_final < -2 THEN 'home_cheaper' ELSE 'similar' END AS member_position
+FROM c JOIN price_listings l ON l.source = 'home' AND l.scraped_date = c.scraped_date AND l.sku = c.home_sku
+WHERE l.member_price > 0
+""")

@@ -336,3 +336,11 @@ def daily_match_compare_report(spark: SparkSession, root: str) -> DataFrame:
 
 def model_match_run(spark: SparkSession, root: str) -> DataFrame:
     return daily_jobs.model_match_run(spark, _l(spark, root), fresh_dir(spark, "model_match_run"))
+
+
+def member_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.member_price_gap(compare_matched(spark, root), _l(spark, root))
+
+
+def price_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return forecast_ops.forecast_backtest(_l(spark, root))
