@@ -1,4 +1,7 @@
-"""Ranking, sketches, clusters, scoring, forecasting and dashboard edge cases."""
+"""Ranking, sketches, clusters, scoring, forecasting and dashboard edge cases.
+
+Product names, prices and listings built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Name attributes and matching laws."""
+"""Name attributes and matching laws.
+
+Product names, prices and listings built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
