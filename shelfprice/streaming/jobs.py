@@ -75,41 +75,45 @@ def payload_dedup_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 # History upkeep from observation rows or payloads.
-def _log_and_rebuild(spark: SparkSession, root: str, observations: DataFrame, batch_id: int) -> list[tuple]:
+def _log_and_rebuild(spark: SparkSession, root: str, observations: DataFrame, batch_id: int,
+                     id_base: int) -> list[tuple]:
+    """Validate, quarantine and log one batch, then rebuild the partitions it touched.
+
+    Returns every (scraped_date, source) the batch's rows name, valid or not.
+    """
     conformed = conform_listings(observations).persist()
+    stats = conformed.groupBy(*PARTITIONS).agg(F.count_if(F.col("reject_reason").isNull()).alias("valid")).collect()
+    seen = [(r[0], r[1]) for r in stats]
+    parts = [(r[0], r[1]) for r in stats if r[2] > 0]
     rejected_rows(conformed).write.mode("overwrite").parquet(path(root, "quarantine", "rows", f"batch_id={batch_id}"))
-    valid = valid_rows(conformed)
-    log_batch(valid, root, "observations", batch_id)
+    log_batch(valid_rows(conformed), root, "observations", batch_id)
     conformed.unpersist()
-    logged = spark.read.schema(valid.schema).parquet(path(root, "observations", f"batch_id={batch_id}"))
-    parts = store.touched(logged)
-    rebuild_partitions(spark, root, parts, batch_id)
-    return parts
+    rebuild_partitions(spark, root, parts, batch_id, id_base)
+    return seen
 
 
-def _observation_batch(root: str, after=None):
+def _observation_batch(root: str, id_base: int, after=None, record_seen: bool = False):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.persist()
-        seen = [(r[0], r[1]) for r in rows.select(*PARTITIONS).distinct().collect()]
-        rows.select(*PARTITIONS).distinct().write.mode("overwrite").parquet(
-            path(root, "seen_partitions", f"batch_id={batch_id}"))
-        _log_and_rebuild(spark, root, rows, batch_id)
+        seen = _log_and_rebuild(spark, root, batch, batch_id, id_base)
+        if record_seen:
+            spark.createDataFrame(seen, "scraped_date date, source string").write.mode("overwrite").parquet(
+                path(root, "seen_partitions", f"batch_id={batch_id}"))
         if after is not None:
             after(spark, root, seen, batch_id)
-        rows.unpersist()
     return handle
 
 
 def stream_observation_merge(spark: SparkSession, landing: str, root: str, base: DataFrame, schema: StructType,
-                             max_files: int = 1, after=None, name: str = "observation_merge") -> DataFrame:
+                             max_files: int = 1, after=None, name: str = "observation_merge",
+                             record_seen: bool = False) -> DataFrame:
     """Merge streamed observation rows into the history; returns the history once all landed rows are in."""
-    start_history(spark, root, base)
-    _run(landed(spark, landing, schema, max_files), root, name, _observation_batch(root, after))
+    id_base = start_history(spark, root, base)
+    _run(landed(spark, landing, schema, max_files), root, name, _observation_batch(root, id_base, after, record_seen))
     return store.read_listings(spark, root)
 
 
-def _payload_batch(root: str, home: str, rival: str):
+def _payload_batch(root: str, home: str, rival: str, id_base: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         once = delivered_once(batch)
@@ -124,15 +128,15 @@ def _payload_batch(root: str, home: str, rival: str):
         products = union_sources(normalize_api_products(fresh, home), normalize_page_products(fresh, rival))
         products.write.mode("overwrite").parquet(path(root, "products", f"batch_id={batch_id}"))
         logged = spark.read.schema(products.schema).parquet(path(root, "products", f"batch_id={batch_id}"))
-        _log_and_rebuild(spark, root, as_observations(logged), batch_id)
+        _log_and_rebuild(spark, root, as_observations(logged), batch_id, id_base)
     return handle
 
 
 def stream_feed_ingest(spark: SparkSession, landing: str, root: str, base: DataFrame, schema: StructType,
                        home: str = "home", rival: str = "rival", max_files: int = 1) -> DataFrame:
     """Ingest payloads as they land (a payload id seen before is ignored); returns the history."""
-    start_history(spark, root, base)
-    _run(landed(spark, landing, schema, max_files), root, "feed_ingest", _payload_batch(root, home, rival))
+    id_base = start_history(spark, root, base)
+    _run(landed(spark, landing, schema, max_files), root, "feed_ingest", _payload_batch(root, home, rival, id_base))
     return store.read_listings(spark, root)
 
 
@@ -183,7 +187,7 @@ def stream_stock_alerts(spark: SparkSession, landing: str, root: str, base: Data
                         max_files: int = 1) -> DataFrame:
     """Products going out of stock after being available the day before, kept current per batch."""
     stream_observation_merge(spark, landing, root, base, schema, max_files, after=_refresh_alerts,
-                             name="stock_alerts")
+                             name="stock_alerts", record_seen=True)
     alerts = spark.read.schema("source string, sku string, stock_status string, prev_status string, "
                                "scraped_date date").parquet(path(root, "alerts"))
     return alerts.select("source", "sku", "scraped_date", "stock_status", "prev_status")
