@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.operators.conform import conform_listings
-from shelfprice.operators.normalize import as_observations, normalize_api_products, normalize_page_products, union_sources
+from shelfprice.operators.normalize import as_observations, normalize_documents
 from shelfprice.session import checkpoint_root
-from shelfprice.sources.payloads import delivered_once, rejected_payloads
+from shelfprice.sources.payloads import payload_documents, rejected_from_documents
 
 DAY = ["capture_date", "source"]
 
@@ -19,13 +19,11 @@ def feed_quality_report(payloads: DataFrame, home: str = "home", rival: str = "r
     day = F.to_date(F.col("captured_at").cast("timestamp_ntz")).alias("capture_date")
     deliveries = payloads.groupBy(day, "source").agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_distinct("payload_id").alias("payloads"))
-    docs = delivered_once(payloads).select("payload_id", day)
-    rejected = rejected_payloads(payloads, home, rival).join(docs, "payload_id").groupBy(*DAY).agg(
+    # Each body is parsed once; reasons and products both come from the checkpointed documents.
+    docs = payload_documents(payloads, home, rival).checkpoint()
+    rejected = rejected_from_documents(docs).join(docs.select("payload_id", day), "payload_id").groupBy(*DAY).agg(
         F.count(F.lit(1)).alias("rejected"))
-    # The normalized products are checkpointed: parsing happens once for both counts, and
-    # validation runs in its own code stage over plain columns.
-    products = union_sources(normalize_api_products(payloads, home), normalize_page_products(payloads, rival))
-    products = products.checkpoint()
+    products = normalize_documents(docs, home, rival).checkpoint()
     checked = conform_listings(as_observations(products)).withColumn("capture_date", F.col("scraped_date"))
     counts = checked.groupBy(*DAY).agg(
         F.count(F.lit(1)).alias("products"),

@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 
 from shelfprice.operators.conform import conform_listings, rejected_rows, valid_rows
 from shelfprice.operators.listings import source_kpis
-from shelfprice.operators.normalize import as_observations, normalize_api_products, normalize_page_products, union_sources
+from shelfprice.operators.normalize import as_observations, normalize_documents
 from shelfprice.functions.pricing import is_out_of_stock
 from shelfprice.sources import store
-from shelfprice.sources.payloads import delivered_once, rejected_payloads
+from shelfprice.sources.payloads import delivered_once, payload_documents, rejected_from_documents
 from shelfprice.sources.store import PARTITIONS, partition_filter, path
 from shelfprice.streaming.history import log_batch, read_log, rebuild_partitions, start_history
 
@@ -123,9 +123,12 @@ def _payload_batch(root: str, home: str, rival: str, id_base: int):
                              "left_anti")
         once.write.mode("overwrite").parquet(path(root, "payload_log", f"batch_id={batch_id}"))
         fresh = spark.read.schema(once.schema).parquet(path(root, "payload_log", f"batch_id={batch_id}"))
-        rejected_payloads(fresh, home, rival).write.mode("overwrite").parquet(
+        docs = payload_documents(fresh, home, rival)
+        docs.write.mode("overwrite").parquet(path(root, "documents", f"batch_id={batch_id}"))
+        docs = spark.read.schema(docs.schema).parquet(path(root, "documents", f"batch_id={batch_id}"))
+        rejected_from_documents(docs).write.mode("overwrite").parquet(
             path(root, "quarantine", "payloads", f"batch_id={batch_id}"))
-        products = union_sources(normalize_api_products(fresh, home), normalize_page_products(fresh, rival))
+        products = normalize_documents(docs, home, rival)
         products.write.mode("overwrite").parquet(path(root, "products", f"batch_id={batch_id}"))
         logged = spark.read.schema(products.schema).parquet(path(root, "products", f"batch_id={batch_id}"))
         _log_and_rebuild(spark, root, as_observations(logged), batch_id, id_base)
