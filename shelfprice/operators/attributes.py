@@ -55,21 +55,24 @@ def product_attributes(listings: DataFrame, aliases: DataFrame) -> DataFrame:
     names = listings.where(F.col("name").isNotNull()).select("name").distinct()
     brands = brand_of_names(names, aliases)
     rows = listings.select("scraped_date", "source", "sku", "name").join(brands, "name", "left")
-    digits = F.translate(F.col("name"), THAI_DIGITS, ASCII_DIGITS)
-    amount = F.regexp_extract(digits, VOLUME_PATTERN, 1)
-    unit = F.lower(F.regexp_extract(digits, VOLUME_PATTERN, 2))
-    value = amount.try_cast("decimal(20,6)")
-    litres = unit.isin("ลิตร", "l")
-    volume = F.when(amount != "", F.round(F.when(litres, value * 1000).otherwise(value), 0).cast("int"))
-    pack = F.regexp_extract(digits, PACK_PATTERN, 1)
-    pack_count = F.coalesce(F.when(pack != "", pack.try_cast("int")), F.lit(1))
-    lowered = F.lower(digits)
-    stripped = F.regexp_replace(lowered, VOLUME_PATTERN, " ")
-    stripped = F.regexp_replace(stripped, PACK_PATTERN, " ")
+    # Each pattern is applied once per row in its own projection; the rules below then
+    # combine plain columns (filters on volume or pack reuse them instead of re-running regexes).
+    digits = rows.withColumn("_d", F.translate(F.col("name"), THAI_DIGITS, ASCII_DIGITS))
+    parts = digits.select(
+        "scraped_date", "source", "sku", "brand", "_matched_alias", "_d",
+        F.regexp_extract("_d", VOLUME_PATTERN, 1).alias("_amount"),
+        F.lower(F.regexp_extract("_d", VOLUME_PATTERN, 2)).alias("_unit"),
+        F.regexp_extract("_d", PACK_PATTERN, 1).alias("_pack"),
+        F.regexp_replace(F.regexp_replace(F.lower("_d"), VOLUME_PATTERN, " "), PACK_PATTERN, " ").alias("_rest"))
+    value = F.col("_amount").try_cast("decimal(20,6)")
+    litres = F.col("_unit").isin("ลิตร", "l")
+    volume = F.when(F.col("_amount") != "",
+                    F.round(F.when(litres, value * 1000).otherwise(value), 0).cast("int"))
+    pack_count = F.coalesce(F.when(F.col("_pack") != "", F.col("_pack").try_cast("int")), F.lit(1))
     stripped = F.when(F.col("_matched_alias").isNotNull(),
-                      F.replace(stripped, F.col("_matched_alias"), F.lit(" "))).otherwise(stripped)
+                      F.replace(F.col("_rest"), F.col("_matched_alias"), F.lit(" "))).otherwise(F.col("_rest"))
     stripped = F.regexp_replace(stripped, DESCRIPTOR_NOISE, " ")
     descriptor = F.trim(F.regexp_replace(stripped, r"\s+", " "))
-    return rows.select(
+    return parts.select(
         "scraped_date", "source", "sku", "brand", volume.alias("volume_ml"), pack_count.alias("pack_count"),
         descriptor.alias("descriptor"))

@@ -20,6 +20,16 @@ PAIR_COLUMNS = ["scraped_date", "priority", "pos", "product", "home_final", "riv
 PACK_WORDING = "(?i)แพ็ค|pack"
 
 
+def vulnerability_order() -> list[Column]:
+    """Most urgent first: largest gap, then largest gap percent, then match order."""
+    return [F.col("price_diff").desc(), F.col("diff_pct").desc(), F.col("pos")]
+
+
+def strength_order() -> list[Column]:
+    """Largest advantage first: most negative gap, then gap percent, then match order."""
+    return [F.col("price_diff").asc(), F.col("diff_pct").asc(), F.col("pos")]
+
+
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
@@ -41,15 +51,13 @@ def position_overview(comparison: DataFrame) -> DataFrame:
 def vulnerabilities(comparison: DataFrame) -> DataFrame:
     """Pairs where home is dearer; priority by gap, then gap percent, then match order."""
     rows = comparison.where(F.col("position") == HOME_DEARER)
-    order = [F.col("price_diff").desc(), F.col("diff_pct").desc(), F.col("pos")]
-    return rank_within(rows, ["scraped_date"], order, "priority").select(*PAIR_COLUMNS)
+    return rank_within(rows, ["scraped_date"], vulnerability_order(), "priority").select(*PAIR_COLUMNS)
 
 
 def strengths(comparison: DataFrame) -> DataFrame:
     """Pairs where home is cheaper; largest advantage first."""
     rows = comparison.where(F.col("position") == HOME_CHEAPER)
-    order = [F.col("price_diff").asc(), F.col("diff_pct").asc(), F.col("pos")]
-    return rank_within(rows, ["scraped_date"], order, "priority").select(*PAIR_COLUMNS)
+    return rank_within(rows, ["scraped_date"], strength_order(), "priority").select(*PAIR_COLUMNS)
 
 
 def promotion_comparison(comparison: DataFrame, home: str = "home", rival: str = "rival") -> DataFrame:
@@ -102,8 +110,10 @@ def action_items(comparison: DataFrame, listings: DataFrame, aliases: DataFrame,
                  home: str = "home", rival: str = "rival") -> DataFrame:
     """Per day, the ``n`` most urgent comparable dearer products, with the cut that reaches parity."""
     flags = comparability_flags(comparison, listings, aliases, home, rival).select("scraped_date", "pos", "excluded")
-    vul = vulnerabilities(comparison).join(flags, ["scraped_date", "pos"]).where(~F.col("excluded"))
-    top = top_k(vul, ["scraped_date"], [F.col("priority")], n)
+    dearer = comparison.where(F.col("position") == HOME_DEARER).join(flags, ["scraped_date", "pos"]) \
+        .where(~F.col("excluded"))
+    # The vulnerability order; only the first n per day are needed, so a group limit suffices.
+    top = top_k(dearer, ["scraped_date"], vulnerability_order(), n)
     return top.select("scraped_date", "rank", "pos", "product", "home_final", "rival_final",
                       (F.col("home_final") - F.col("rival_final")).cast("decimal(11,2)").alias("price_cut"),
                       F.col("rival_final").alias("target_price"))
@@ -187,8 +197,10 @@ def pricing_report(comparison: DataFrame, listings: DataFrame, aliases: DataFram
             "pairs %d: home dearer %d, cheaper %d, similar %d; mean gap %.2f; basket ratio %s",
             "pairs", "dearer", "cheaper", "similar", "mean_gap",
             F.coalesce(F.format_number("basket_ratio", 3), F.lit("n/a"))).alias("overview"))
-    vul = top_k(vulnerabilities(comparison), ["scraped_date"], [F.col("priority")], top, "_k")
-    stg = top_k(strengths(comparison), ["scraped_date"], [F.col("priority")], top, "_k")
+    vul = top_k(comparison.where(F.col("position") == HOME_DEARER), ["scraped_date"], vulnerability_order(), top,
+                "priority")
+    stg = top_k(comparison.where(F.col("position") == HOME_CHEAPER), ["scraped_date"], strength_order(), top,
+                "priority")
     act = action_items(comparison, listings, aliases, 3, home, rival)
     promo = promotion_comparison(comparison, home, rival)
     parts = [
