@@ -67,12 +67,42 @@ def product_attributes(listings: DataFrame, aliases: DataFrame) -> DataFrame:
     value = F.col("_amount").try_cast("decimal(20,6)")
     litres = F.col("_unit").isin("ลิตร", "l")
     volume = F.when(F.col("_amount") != "",
-                    F.round(F.when(litres, value * 1000).otherwise(value), 0).cast("int"))
+                    F.round(F.when(litres, value * 1000).otherwise(value), 0).try_cast("int"))
     pack_count = F.coalesce(F.when(F.col("_pack") != "", F.col("_pack").try_cast("int")), F.lit(1))
     stripped = F.when(F.col("_matched_alias").isNotNull(),
                       F.replace(F.col("_rest"), F.col("_matched_alias"), F.lit(" "))).otherwise(F.col("_rest"))
     stripped = F.regexp_replace(stripped, DESCRIPTOR_NOISE, " ")
-    descriptor = F.trim(F.regexp_replace(stripped, r"\s+", " "))
+    descriptor = F.trim(F.regexp_replace(stripped, "[\\s\u00a0]+", " "))
     return parts.select(
         "scraped_date", "source", "sku", "brand", volume.alias("volume_ml"), pack_count.alias("pack_count"),
         descriptor.alias("descriptor"))
+
+
+# The same reading in SQL (DuckDB). Its regex engine has no lookahead, so the standalone
+# litre sign also takes the character after it; the number and the unit are unchanged.
+_VOLUME_SQL = r"(?i)(\d+(?:\.\d+)?)\s*(มล|ml|ลิตร|l(?:[^a-z]|$))"
+_PACK_SQL = r"(?i)(?:แพ็ค|pack|x)\s*(\d+)"
+_SPACE_SQL = r"[\s\x{00a0}]+"
+PRODUCT_ATTRIBUTES_SQL = f"""
+WITH b AS (SELECT name, brand, alias FROM (
+             SELECT n.name, a.brand, lower(a.alias) AS alias,
+                    row_number() OVER (PARTITION BY n.name ORDER BY length(lower(a.alias)) DESC, a.brand,
+                                       lower(a.alias)) AS k
+             FROM (SELECT DISTINCT name FROM price_listings WHERE name IS NOT NULL) n
+             JOIN brand_aliases a ON contains(lower(n.name), lower(a.alias))) WHERE k = 1),
+r AS (SELECT l.scraped_date, l.source, l.sku, b.brand, b.alias,
+             translate(l.name, '{THAI_DIGITS}', '{ASCII_DIGITS}') AS d
+      FROM price_listings l LEFT JOIN b ON b.name = l.name),
+p AS (SELECT *, regexp_extract(d, '{_VOLUME_SQL}', 1) AS amount, lower(regexp_extract(d, '{_VOLUME_SQL}', 2)) AS unit,
+             regexp_extract(d, '{_PACK_SQL}', 1) AS pk,
+             regexp_replace(regexp_replace(lower(d), '{_VOLUME_SQL}', ' ', 'g'), '{_PACK_SQL}', ' ', 'g') AS rest
+      FROM r)
+SELECT scraped_date, source, sku, brand,
+       CASE WHEN amount <> '' THEN TRY_CAST(round(CASE WHEN unit = 'ลิตร' OR unit LIKE 'l%'
+            THEN TRY_CAST(amount AS DECIMAL(20,6)) * 1000 ELSE TRY_CAST(amount AS DECIMAL(20,6)) END, 0) AS INTEGER)
+       END AS volume_ml,
+       coalesce(CASE WHEN pk <> '' THEN TRY_CAST(pk AS INTEGER) END, 1) AS pack_count,
+       trim(regexp_replace(regexp_replace(CASE WHEN alias IS NOT NULL THEN replace(rest, alias, ' ') ELSE rest END,
+            '{DESCRIPTOR_NOISE}', ' ', 'g'), '{_SPACE_SQL}', ' ', 'g')) AS descriptor
+FROM p
+"""

@@ -289,3 +289,51 @@ SELECT c.scraped_date, c.pos, c.home_sku, c.rival_sku, c.product, c.home_final,
 FROM c JOIN price_listings l ON l.source = 'home' AND l.scraped_date = c.scraped_date AND l.sku = c.home_sku
 WHERE l.member_price > 0
 """)
+
+
+def _flags_body() -> str:
+    from shelfprice.operators.attributes import PRODUCT_ATTRIBUTES_SQL
+    return f"""
+, a AS ({PRODUCT_ATTRIBUTES_SQL}),
+f AS (SELECT c.*, 
+        coalesce(regexp_matches(c.home_name, '(?i)แพ็ค|pack'), false)
+          <> coalesce(regexp_matches(c.rival_name, '(?i)แพ็ค|pack'), false) AS wording_mismatch,
+        (h.volume_ml IS NULL OR r.volume_ml IS NULL OR h.pack_count IS NULL OR r.pack_count IS NULL
+          OR h.volume_ml <> r.volume_ml OR h.pack_count <> r.pack_count) AS size_mismatch,
+        (abs(c.price_diff) > 10 AND c.home_promo = '' AND c.rival_promo = '') AS large_gap_no_promo,
+        (c.price_diff = 0) AS equal_price
+      FROM c LEFT JOIN a h ON h.source = 'home' AND h.scraped_date = c.scraped_date AND h.sku = c.home_sku
+             LEFT JOIN a r ON r.source = 'rival' AND r.scraped_date = c.scraped_date AND r.sku = c.rival_sku)
+"""
+
+
+COMPARABILITY_FLAGS_SQL = _over_comparison(_flags_body() + """
+SELECT scraped_date, pos, home_sku, rival_sku, wording_mismatch, size_mismatch, large_gap_no_promo, equal_price,
+       size_mismatch OR large_gap_no_promo OR equal_price AS excluded
+FROM f
+""")
+
+ACTION_ITEMS_SQL = _over_comparison(_flags_body() + """
+SELECT scraped_date, rank, pos, product, home_final, rival_final, price_cut, target_price FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY scraped_date ORDER BY price_diff DESC, diff_pct DESC, pos)
+                 AS INTEGER) AS rank,
+         CAST(home_final - rival_final AS DECIMAL(11,2)) AS price_cut, rival_final AS target_price
+  FROM f WHERE position = 'home_dearer' AND NOT (size_mismatch OR large_gap_no_promo OR equal_price))
+WHERE rank <= 3
+""")
+
+
+def _brand_index_sql() -> str:
+    from shelfprice.operators.attributes import PRODUCT_ATTRIBUTES_SQL
+    return _over_comparison(f"""
+, a AS ({PRODUCT_ATTRIBUTES_SQL})
+SELECT c.scraped_date, a.brand, count(*) AS pairs, CAST(sum(c.home_final) AS DECIMAL(20,2)) AS home_total,
+       CAST(sum(c.rival_final) AS DECIMAL(20,2)) AS rival_total,
+       CASE WHEN sum(c.rival_final) <> 0
+            THEN CAST(sum(c.home_final) AS DOUBLE) / CAST(sum(c.rival_final) AS DOUBLE) * 100.0 END AS price_index
+FROM c LEFT JOIN a ON a.source = 'home' AND a.scraped_date = c.scraped_date AND a.sku = c.home_sku
+GROUP BY c.scraped_date, a.brand
+""")
+
+
+BRAND_PRICE_INDEX_SQL = _brand_index_sql()
