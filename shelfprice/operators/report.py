@@ -83,12 +83,18 @@ def promotion_comparison(comparison: DataFrame, home: str = "home", rival: str =
 
 
 def comparability_flags(comparison: DataFrame, listings: DataFrame, aliases: DataFrame,
-                        home: str = "home", rival: str = "rival", max_gap: float = 10) -> DataFrame:
-    """Flag pairs that may not be like for like; ``excluded`` pairs are kept out of price actions."""
-    wanted = comparison.select("scraped_date", F.col("home_sku").alias("sku")).unionByName(
-        comparison.select("scraped_date", F.col("rival_sku").alias("sku")))
-    used = listings.join(wanted.distinct(), ["scraped_date", "sku"], "left_semi")
-    attrs = product_attributes(used, aliases)
+                        home: str = "home", rival: str = "rival", max_gap: float = 10,
+                        attrs: DataFrame | None = None) -> DataFrame:
+    """Flag pairs that may not be like for like; ``excluded`` pairs are kept out of price actions.
+
+    ``attrs`` may pass name attributes a job already computed; otherwise they are read
+    from the listings the comparison uses.
+    """
+    if attrs is None:
+        wanted = comparison.select("scraped_date", F.col("home_sku").alias("sku")).unionByName(
+            comparison.select("scraped_date", F.col("rival_sku").alias("sku")))
+        used = listings.join(wanted.distinct(), ["scraped_date", "sku"], "left_semi")
+        attrs = product_attributes(used, aliases)
 
     def side(source, prefix, sku):
         return attrs.where(F.col("source") == source).select(
@@ -107,9 +113,10 @@ def comparability_flags(comparison: DataFrame, listings: DataFrame, aliases: Dat
 
 
 def action_items(comparison: DataFrame, listings: DataFrame, aliases: DataFrame, n: int = 3,
-                 home: str = "home", rival: str = "rival") -> DataFrame:
+                 home: str = "home", rival: str = "rival", attrs: DataFrame | None = None) -> DataFrame:
     """Per day, the ``n`` most urgent comparable dearer products, with the cut that reaches parity."""
-    flags = comparability_flags(comparison, listings, aliases, home, rival).select("scraped_date", "pos", "excluded")
+    flags = comparability_flags(comparison, listings, aliases, home, rival, attrs=attrs).select(
+        "scraped_date", "pos", "excluded")
     dearer = comparison.where(F.col("position") == HOME_DEARER).join(flags, ["scraped_date", "pos"]) \
         .where(~F.col("excluded"))
     # The vulnerability order; only the first n per day are needed, so a group limit suffices.
@@ -189,7 +196,7 @@ def _lines(df: DataFrame, order: str, text: Column, alias: str) -> DataFrame:
 
 
 def pricing_report(comparison: DataFrame, listings: DataFrame, aliases: DataFrame, top: int = 5,
-                   home: str = "home", rival: str = "rival") -> DataFrame:
+                   home: str = "home", rival: str = "rival", attrs: DataFrame | None = None) -> DataFrame:
     """One ``pricing_analysis`` text per day from the overview, top vulnerabilities and strengths,
     promotions and action items. Every product is named with both prices and the gap."""
     ov = position_overview(comparison).select(
@@ -201,7 +208,7 @@ def pricing_report(comparison: DataFrame, listings: DataFrame, aliases: DataFram
                 "priority")
     stg = top_k(comparison.where(F.col("position") == HOME_CHEAPER), ["scraped_date"], strength_order(), top,
                 "priority")
-    act = action_items(comparison, listings, aliases, 3, home, rival)
+    act = action_items(comparison, listings, aliases, 3, home, rival, attrs=attrs)
     promo = promotion_comparison(comparison, home, rival)
     parts = [
         _lines(vul, "priority", F.concat(F.col("priority").cast("string"), F.lit(". "), _mention()), "vulnerable"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfprice.operators import compare as cmp
 from shelfprice.operators import insights as ins
 from shelfprice.operators import matching, prompts, report
+from shelfprice.operators.attributes import product_attributes
 from shelfprice.operators.ranking import rank_within
 from shelfprice.schemas import INSIGHT_ANALYSIS, INSIGHT_MATCHES
 from shelfprice.sources import store
@@ -68,7 +69,10 @@ def daily_match_compare_report(spark: SparkSession, listings: DataFrame, aliases
     reason = F.when(F.col("h") == 0, F.lit("no_home")).when(F.col("r") == 0, F.lit("no_rival"))
     store.record_skipped(sides.select("scraped_date", reason.alias("status")).where(F.col("status").isNotNull()),
                          root, "daily_match_compare", run_id)
-    pairs = matching.match_products(listings, aliases, home, rival)
+    # Name attributes serve both the matcher and the comparability flags of the report.
+    attrs = product_attributes(listings, aliases).checkpoint()
+    pairs = matching.mutual_best(matching.candidate_pairs(attrs, home, rival)).select(
+        "scraped_date", "home_sku", "rival_sku")
     ordered = rank_within(pairs, ["scraped_date"], [F.col("home_sku"), F.col("rival_sku")], "_n")
     pairs = ordered.withColumn("pos", (F.col("_n") - 1).cast("long")).withColumn("product_name", F.lit(None)
                                                                                  .cast("string"))
@@ -81,7 +85,7 @@ def daily_match_compare_report(spark: SparkSession, listings: DataFrame, aliases
         store.insight_id(F.lit(INSIGHT_MATCHES), F.col("scraped_date")).alias("id"),
         F.lit(INSIGHT_MATCHES).alias("insight_type"), content.alias("content"),
         stamp(F.col("scraped_date"), MATCH_TIME).alias("created_at")))
-    reports = report.pricing_report(comparison, listings, aliases, home=home, rival=rival)
+    reports = report.pricing_report(comparison, listings, aliases, home=home, rival=rival, attrs=attrs)
     store.append_insights(spark, root, reports.select(
         store.insight_id(F.lit(INSIGHT_ANALYSIS), F.col("scraped_date")).alias("id"), "insight_type", "content",
         stamp(F.col("scraped_date"), REPORT_TIME).alias("created_at")))
