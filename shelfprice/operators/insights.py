@@ -170,9 +170,9 @@ FROM m LEFT JOIN price_listings h ON h.source = 'home' AND h.scraped_date = m.sc
 
 SNAPSHOT_READINESS_SQL = f"""
 WITH v AS ({VALIDATE_MATCHES_SQL}),
-c AS (SELECT scraped_date, count_if(source = 'home') AS home_rows, count_if(source = 'rival') AS rival_rows
+c AS (SELECT scraped_date, CAST(count_if(source = 'home') AS BIGINT) AS home_rows, CAST(count_if(source = 'rival') AS BIGINT) AS rival_rows
       FROM price_listings GROUP BY scraped_date),
-k AS (SELECT scraped_date, count(*) AS match_pairs, count_if(known) AS joined_pairs FROM v GROUP BY scraped_date)
+k AS (SELECT scraped_date, count(*) AS match_pairs, CAST(count_if(known) AS BIGINT) AS joined_pairs FROM v GROUP BY scraped_date)
 SELECT c.scraped_date, c.home_rows, c.rival_rows, CAST(coalesce(k.match_pairs, 0) AS BIGINT) AS match_pairs,
        CAST(coalesce(k.joined_pairs, 0) AS BIGINT) AS joined_pairs,
        CASE WHEN c.home_rows = 0 THEN 'no_home' WHEN c.rival_rows = 0 THEN 'no_rival'

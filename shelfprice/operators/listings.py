@@ -161,9 +161,9 @@ SELECT scraped_date, products, on_sale, max_discount,
        CASE WHEN max_discount IS NOT NULL
             THEN printf('%.1f', {py_round_sql('CAST(max_discount AS DOUBLE)', 1)}) || '%' END AS max_discount_label,
        out_of_stock
-FROM (SELECT scraped_date, count(*) AS products, count_if(discount_percent > 0) AS on_sale,
+FROM (SELECT scraped_date, count(*) AS products, CAST(count_if(discount_percent > 0) AS BIGINT) AS on_sale,
              max(CASE WHEN discount_percent > 0 THEN discount_percent END) AS max_discount,
-             count_if(coalesce(regexp_matches(stock_status, '(?i)OUT|หมด'), false)) AS out_of_stock
+             CAST(count_if(coalesce(regexp_matches(stock_status, '(?i)OUT|หมด'), false)) AS BIGINT) AS out_of_stock
       FROM price_listings WHERE source IN ('home', 'rival') GROUP BY scraped_date)
 """
 

@@ -239,8 +239,8 @@ def _over_comparison(body: str) -> str:
 
 
 POSITION_OVERVIEW_SQL = _over_comparison("""
-SELECT scraped_date, count(*) AS pairs, count_if(position = 'home_dearer') AS dearer,
-       count_if(position = 'home_cheaper') AS cheaper, count_if(position = 'similar') AS similar,
+SELECT scraped_date, count(*) AS pairs, CAST(count_if(position = 'home_dearer') AS BIGINT) AS dearer,
+       CAST(count_if(position = 'home_cheaper') AS BIGINT) AS cheaper, CAST(count_if(position = 'similar') AS BIGINT) AS similar,
        CAST(sum(price_diff) AS DOUBLE) / CAST(count(price_diff) AS DOUBLE) AS mean_gap,
        CAST(sum(home_final) AS DECIMAL(20,2)) AS home_total, CAST(sum(rival_final) AS DECIMAL(20,2)) AS rival_total,
        CASE WHEN sum(rival_final) <> 0 THEN CAST(sum(home_final) AS DOUBLE) / CAST(sum(rival_final) AS DOUBLE) END
@@ -265,7 +265,7 @@ t AS (SELECT scraped_date, side, product AS top_product FROM (
         SELECT *, row_number() OVER (PARTITION BY scraped_date, side ORDER BY discount DESC, pos) AS n FROM s)
       WHERE n = 1)
 SELECT s.scraped_date, s.side, count(*) AS pairs,
-       count_if(discount > 0) / count(*) AS discounted_share, count_if(promo <> '') / count(*) AS promo_share,
+       CAST(count_if(discount > 0) AS BIGINT) / count(*) AS discounted_share, CAST(count_if(promo <> '') AS BIGINT) / count(*) AS promo_share,
        CAST(sum(discount) AS DOUBLE) / CAST(count(discount) AS DOUBLE) AS mean_discount, max(discount) AS max_discount,
        any_value(t.top_product) AS top_product
 FROM s JOIN t ON t.scraped_date = s.scraped_date AND t.side = s.side GROUP BY s.scraped_date, s.side
