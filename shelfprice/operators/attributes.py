@@ -50,16 +50,14 @@ def brand_of_names(names: DataFrame, aliases: DataFrame) -> DataFrame:
         "name", F.col("_best.brand").alias("brand"), F.col("_best._alias").alias("_matched_alias"))
 
 
-def product_attributes(listings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per listing: brand, volume_ml, pack_count (default 1) and a descriptor."""
-    names = listings.where(F.col("name").isNotNull()).select("name").distinct()
-    brands = brand_of_names(names, aliases)
-    rows = listings.select("scraped_date", "source", "sku", "name").join(brands, "name", "left")
-    # Each pattern is applied once per row in its own projection; the rules below then
+def name_attributes(names: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Brand, volume, pack and descriptor for each distinct name (column ``name``)."""
+    rows = names.join(brand_of_names(names, aliases), "name", "left")
+    # Each pattern is applied once per name in its own projection; the rules below then
     # combine plain columns (filters on volume or pack reuse them instead of re-running regexes).
     digits = rows.withColumn("_d", F.translate(F.col("name"), THAI_DIGITS, ASCII_DIGITS))
     parts = digits.select(
-        "scraped_date", "source", "sku", "brand", "_matched_alias", "_d",
+        "name", "brand", "_matched_alias", "_d",
         F.regexp_extract("_d", VOLUME_PATTERN, 1).alias("_amount"),
         F.lower(F.regexp_extract("_d", VOLUME_PATTERN, 2)).alias("_unit"),
         F.regexp_extract("_d", PACK_PATTERN, 1).alias("_pack"),
@@ -73,9 +71,22 @@ def product_attributes(listings: DataFrame, aliases: DataFrame) -> DataFrame:
                       F.replace(F.col("_rest"), F.col("_matched_alias"), F.lit(" "))).otherwise(F.col("_rest"))
     stripped = F.regexp_replace(stripped, DESCRIPTOR_NOISE, " ")
     descriptor = F.trim(F.regexp_replace(stripped, "[\\s\u00a0]+", " "))
-    return parts.select(
-        "scraped_date", "source", "sku", "brand", volume.alias("volume_ml"), pack_count.alias("pack_count"),
-        descriptor.alias("descriptor"))
+    return parts.select("name", "brand", volume.alias("volume_ml"), pack_count.alias("pack_count"),
+                        descriptor.alias("descriptor"))
+
+
+def product_attributes(listings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One row per listing: brand, volume_ml, pack_count (default 1) and a descriptor.
+
+    Attributes depend on the name alone, and a product keeps its name from day to day,
+    so they are computed once per distinct name and joined back; a name repeated in a
+    large share of rows is a skewed join key that adaptive execution splits.
+    """
+    names = listings.where(F.col("name").isNotNull()).select("name").distinct()
+    attrs = name_attributes(names, aliases)
+    rows = listings.select("scraped_date", "source", "sku", "name").join(attrs, "name", "left")
+    return rows.select("scraped_date", "source", "sku", "brand", "volume_ml",
+                       F.coalesce("pack_count", F.lit(1)).alias("pack_count"), "descriptor")
 
 
 # The same reading in SQL (DuckDB). Its regex engine has no lookahead, so the standalone
