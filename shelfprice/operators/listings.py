@@ -261,6 +261,11 @@ SELECT scraped_date, rank, source, sku, name, regular_price, final_price, discou
 """
 
 
+def within_gap(pairs: DataFrame, max_gap: float = 10, gap: str = "gap") -> DataFrame:
+    """Pairs whose gap is at most ``max_gap`` in either direction (a null gap drops the pair)."""
+    return pairs.where(F.abs(F.col(gap)) <= F.lit(max_gap))
+
+
 def prefix_compare(listings: DataFrame, home: str = "home", rival: str = "rival", prefix: int = 10,
                    limit: int | None = 20, max_gap: float = 10, tolerance: float = 2) -> DataFrame:
     """The dashboard's quick comparison of products whose names start alike.
@@ -291,7 +296,7 @@ def prefix_compare(listings: DataFrame, home: str = "home", rival: str = "rival"
     if limit is not None:
         pairs = top_k(pairs, ["scraped_date"], home_order + rival_order, limit, "_p").drop("_p")
     gap = (F.col("home_price") - F.col("rival_price")).cast("decimal(11,2)")
-    kept = pairs.withColumn("gap", gap).where(F.abs(F.col("gap")) <= F.lit(max_gap))
+    kept = within_gap(pairs.withColumn("gap", gap), max_gap)
     labelled = kept.select(
         "scraped_date", "home_sku", "rival_sku", short_label(F.col("home_name")).alias("label"),
         "home_price", "rival_price", "gap", price_position(F.col("gap"), tolerance).alias("position"))

@@ -89,6 +89,16 @@ def report_prompts(comparison_digests: DataFrame, template: str = DEFAULT_REPORT
     return comparison_digests.select("scraped_date", F.lit("report").alias("kind"), "chunk", prompt.alias("prompt"))
 
 
+def assemble_prompts(digests: DataFrame, comparison_digests: DataFrame | None = None,
+                     match_template: str = DEFAULT_MATCH_TEMPLATE, report_template: str = DEFAULT_REPORT_TEMPLATE,
+                     category: str = "beverages", home: str = "home", rival: str = "rival") -> DataFrame:
+    """One matcher prompt per day from both candidate digests, plus report prompts per digest chunk."""
+    prompts = match_prompts(digests, match_template, home, rival)
+    if comparison_digests is not None:
+        prompts = prompts.unionByName(report_prompts(comparison_digests, report_template, category, home, rival))
+    return prompts
+
+
 def complete_prompts(prompts: DataFrame, client: Callable[[str], str], retries: int = 1,
                      partitions: int | None = None) -> DataFrame:
     """Call ``client`` on every prompt in Arrow batches; keep a trimmed reply or the error.

@@ -153,3 +153,19 @@ def model_match_run(spark: SparkSession, listings: DataFrame, root: str,
         stamp(F.col("scraped_date"), MATCH_TIME).alias("created_at"))
     classified = ins.classify_match_replies(stored).join(stored.select("id", "created_at"), "id")
     return store.append_insights(spark, root, classified)
+
+
+def run_daily(spark: SparkSession, payloads: DataFrame, root: str, aliases: DataFrame, home: str = "home",
+              rival: str = "rival") -> DataFrame:
+    """The whole daily flow over landed payloads: ingest both feeds into the store, then match,
+    compare and store a match set and a report for every day the payloads touched.
+
+    Returns the day's comparison rows. Days without listings on both sides are recorded
+    and skipped by the match-and-report step.
+    """
+    from shelfprice.plans import ingest
+    home_rows = ingest.ingest_home_feed(spark, payloads, root, home, rival)
+    rival_rows = ingest.ingest_rival_pages(spark, payloads, root, home, rival)
+    days = home_rows.select("scraped_date").unionByName(rival_rows.select("scraped_date")).distinct()
+    listings = store.read_listings(spark, root).join(days, "scraped_date", "left_semi").checkpoint()
+    return daily_match_compare_report(spark, listings, aliases, root, home, rival)

@@ -298,9 +298,8 @@ def candidate_digest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assemble_prompts(spark: SparkSession, root: str) -> DataFrame:
-    matches = prompt_ops.match_prompts(prompt_ops.candidate_digest(_l(spark, root)))
-    reports = prompt_ops.report_prompts(report_ops.comparison_digest(compare_matched(spark, root)))
-    return matches.unionByName(reports)
+    return prompt_ops.assemble_prompts(prompt_ops.candidate_digest(_l(spark, root)),
+                                       report_ops.comparison_digest(compare_matched(spark, root)))
 
 
 def complete_prompts(spark: SparkSession, root: str) -> DataFrame:

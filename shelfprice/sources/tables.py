@@ -41,3 +41,24 @@ def payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_aliases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "brand_aliases")
+
+
+TABLE_NAMES = ["price_listings", "price_observations", "insights", "feed_payloads", "brand_aliases"]
+
+
+def register_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables of a folder as temporary views under their own names."""
+    from shelfprice.session import path_exists
+    registered = []
+    for name in names or TABLE_NAMES:
+        if not path_exists(spark, f"{root.rstrip('/')}/{name}.parquet"):
+            continue
+        read_table(spark, root, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+
+
+def run_sql(spark: SparkSession, sql: str, params: dict | None = None, cache: bool = False) -> DataFrame:
+    """Parameterized Spark SQL over registered tables (named ``:markers``), optionally cached."""
+    df = spark.sql(sql, args=params) if params else spark.sql(sql)
+    return df.cache() if cache else df

@@ -76,3 +76,35 @@ def test_model_match_run_stores_classified_replies(spark, data_dir, scratch):
     assert stored and all(r.insight_type in ("product_matches", "product_matches_raw") for r in stored)
     assert store.read_insights(spark, work).count() == len(stored)
     assert daily.model_match_run(spark, tables.listings(spark, root), work).count() == 0
+
+
+def test_run_daily_stores_listings_matches_and_reports(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    work = os.path.join(scratch, "store")
+    out = daily.run_daily(spark, tables.payloads(spark, root), work, tables.brand_aliases(spark, root))
+    listings = store.read_listings(spark, work)
+    assert listings.count() > 0
+    days = {r.scraped_date for r in listings.select("scraped_date").distinct().collect()}
+    assert {r.scraped_date for r in out.select("scraped_date").distinct().collect()} <= days
+    kinds = {r.insight_type for r in store.read_insights(spark, work).collect()}
+    assert kinds <= {"product_matches", "pricing_analysis"}
+
+
+def test_sql_over_registered_tables(spark, data_dir):
+    from shelfprice.sources.tables import register_tables, run_sql
+    root = os.path.join(data_dir, "sf0.001")
+    assert "price_listings" in register_tables(spark, root)
+    n = run_sql(spark, "SELECT count(*) AS n FROM price_listings WHERE source = :s", {"s": "home"}).first().n
+    assert n == tables.listings(spark, root).where(F.col("source") == "home").count()
+
+
+def test_read_landed_files(spark, scratch):
+    from shelfprice.sources.payloads import read_payloads
+    # Made-up landed responses for the test.
+    folder = os.path.join(scratch, "landed", "source=home")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "p1.json"), "w") as fh:
+        fh.write('{"data": {"products": [\n{"sku": "A"},\n{"sku": "B"}]}}')
+    rows = read_payloads(spark, os.path.join(scratch, "landed")).collect()
+    assert [(r.payload_id, r.source, r.http_status) for r in rows] == [("p1", "home", 200)]
+    assert normalize_api_products(read_payloads(spark, os.path.join(scratch, "landed"))).count() == 2
