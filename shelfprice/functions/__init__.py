@@ -6,12 +6,13 @@ from shelfprice.functions.pricing import (
     discount_percent,
     is_out_of_stock,
     name_key,
+    price_gap,
     price_position,
     short_label,
 )
-from shelfprice.functions.variants import first_number, text_field, truthy
+from shelfprice.functions.variants import first_price, text_field, truthy
 
 __all__ = [
     "half_up", "py_round", "diff_pct", "discount_percent", "is_out_of_stock", "name_key",
-    "price_position", "short_label", "first_number", "text_field", "truthy",
+    "price_gap", "price_position", "short_label", "first_price", "text_field", "truthy",
 ]

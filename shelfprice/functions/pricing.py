@@ -22,6 +22,11 @@ def discount_percent(regular: Column, final: Column) -> Column:
     return F.when(regular > 0, py_round((regular - final) / regular * F.lit(100.0), 2)).otherwise(F.lit(0.0))
 
 
+def price_gap(home_price: Column, rival_price: Column) -> Column:
+    """Home price minus rival price, exact in decimal; positive means home is dearer."""
+    return (home_price - rival_price).cast("decimal(11,2)")
+
+
 def price_position(gap: Column, tolerance: float = POSITION_TOLERANCE) -> Column:
     """'home_dearer' above the tolerance, 'home_cheaper' below minus it, else 'similar'."""
     return (

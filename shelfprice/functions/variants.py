@@ -84,7 +84,7 @@ def number(f: Probe) -> Column:
     )
 
 
-def first_number(candidates: list[Probe], default: Column) -> Column:
+def first_price(candidates: list[Probe], default: Column) -> Column:
     """The first truthy field as a number, else ``default``.
 
     The choice is made on truthiness alone: a truthy field that is not numeric gives

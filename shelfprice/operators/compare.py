@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.pricing import diff_pct, price_position
+from shelfprice.functions.pricing import diff_pct, price_gap, price_position
 from shelfprice.operators.listings import price_lookup
 from shelfprice.operators.ranking import rank_within
 
@@ -29,8 +29,7 @@ def side_prices(listings: DataFrame, source: str, side: str) -> DataFrame:
 
 def with_gap(pairs: DataFrame, tolerance: float = 2) -> DataFrame:
     """Add ``price_diff`` (exact), ``diff_pct`` (over the rival price) and ``position``."""
-    gap = (F.col("home_final") - F.col("rival_final")).cast("decimal(11,2)")
-    return pairs.withColumn("price_diff", gap).withColumns({
+    return pairs.withColumn("price_diff", price_gap(F.col("home_final"), F.col("rival_final"))).withColumns({
         "diff_pct": diff_pct(F.col("price_diff"), F.col("rival_final")),
         "position": price_position(F.col("price_diff"), tolerance),
     })

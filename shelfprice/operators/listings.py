@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.pricing import is_out_of_stock, name_key, price_position, short_label
+from shelfprice.functions.pricing import is_out_of_stock, name_key, price_gap, price_position, short_label
 from shelfprice.functions.rounding import py_round
 from shelfprice.operators.ranking import rank_within, top_k
 from shelfprice.schemas import LISTING_COLUMNS
@@ -266,6 +266,12 @@ def within_gap(pairs: DataFrame, max_gap: float = 10, gap: str = "gap") -> DataF
     return pairs.where(F.abs(F.col(gap)) <= F.lit(max_gap))
 
 
+def sort_prefix_pairs(pairs: DataFrame, limit: int | None = 20) -> DataFrame:
+    """Rank each day's quick-comparison pairs from the smallest gap up (then home and rival SKU)."""
+    order = [F.col("gap"), F.col("home_sku"), F.col("rival_sku")]
+    return top_k(pairs, ["scraped_date"], order, limit if limit is not None else 2**31 - 1)
+
+
 def prefix_compare(listings: DataFrame, home: str = "home", rival: str = "rival", prefix: int = 10,
                    limit: int | None = 20, max_gap: float = 10, tolerance: float = 2) -> DataFrame:
     """The dashboard's quick comparison of products whose names start alike.
@@ -295,14 +301,11 @@ def prefix_compare(listings: DataFrame, home: str = "home", rival: str = "rival"
     pairs = h.join(r, ["scraped_date", "key"])
     if limit is not None:
         pairs = top_k(pairs, ["scraped_date"], home_order + rival_order, limit, "_p").drop("_p")
-    gap = (F.col("home_price") - F.col("rival_price")).cast("decimal(11,2)")
-    kept = within_gap(pairs.withColumn("gap", gap), max_gap)
+    kept = within_gap(pairs.withColumn("gap", price_gap(F.col("home_price"), F.col("rival_price"))), max_gap)
     labelled = kept.select(
         "scraped_date", "home_sku", "rival_sku", short_label(F.col("home_name")).alias("label"),
         "home_price", "rival_price", "gap", price_position(F.col("gap"), tolerance).alias("position"))
-    ranked = top_k(labelled, ["scraped_date"], [F.col("gap"), F.col("home_sku"), F.col("rival_sku")],
-                   limit if limit is not None else 2**31 - 1)
-    return ranked.select("scraped_date", "rank", "home_sku", "rival_sku", "label", "home_price", "rival_price",
+    return sort_prefix_pairs(labelled, limit).select("scraped_date", "rank", "home_sku", "rival_sku", "label", "home_price", "rival_price",
                          "gap", "position")
 
 
