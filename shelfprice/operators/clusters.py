@@ -56,3 +56,24 @@ def product_identity_clusters(insights: DataFrame, listings: DataFrame, home: st
     parts = F.split(F.col("node"), ":", 2)
     return out.select(parts[0].alias("source"), parts[1].alias("sku"), F.col("label").alias("cluster_id"),
                       "cluster_size")
+
+
+def _clusters_sql() -> str:
+    from shelfprice.operators.insights import PARSE_MATCHES_SQL
+    return f"""
+WITH RECURSIVE p AS ({PARSE_MATCHES_SQL}),
+k AS (SELECT DISTINCT p.home_sku, p.rival_sku FROM p
+      WHERE p.home_sku IN (SELECT sku FROM price_listings WHERE source = 'home')
+        AND p.rival_sku IN (SELECT sku FROM price_listings WHERE source = 'rival')),
+e AS (SELECT 'home:' || home_sku AS a, 'rival:' || rival_sku AS b FROM k
+      UNION SELECT 'rival:' || rival_sku, 'home:' || home_sku FROM k),
+reach(node, start) AS (SELECT DISTINCT a, a FROM e
+                       UNION SELECT e.b, r.start FROM reach r JOIN e ON e.a = r.node),
+c AS (SELECT node, min(start) AS cluster_id FROM reach GROUP BY node)
+SELECT split_part(node, ':', 1) AS source, substring(node, strpos(node, ':') + 1) AS sku, cluster_id,
+       count(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM c
+"""
+
+
+PRODUCT_IDENTITY_CLUSTERS_SQL = _clusters_sql()
