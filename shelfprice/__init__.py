@@ -5,7 +5,7 @@ with an embedded JSON document), normalizes them into one listing schema, keeps
 idempotent daily price history, matches equivalent products across the two
 retailers, and computes price gaps, promotion and stock views, trends and reports.
 
-Every operator is a function from DataFrames to a DataFrame; nothing is collected to
+Every operator is a function from DataFrames to a DataFrame; no data passes through
 the Spark driver. Retailer names default to ``home`` (whose prices are judged) and
 ``rival`` (the competitor) and are parameters throughout.
 """
