@@ -28,11 +28,16 @@ def landed(spark: SparkSession, folder: str, schema: StructType, max_files: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
 
 
-def _run(stream: DataFrame, root: str, name: str, handler, available_now: bool = True):
+def _run(stream: DataFrame, root: str, name: str, handler, until_done: bool = True,
+         every: str | None = None):
+    """Start the stream; with ``until_done`` process what has landed and stop, else keep running."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", path(root, "_checkpoints", name))
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if until_done:
+        writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
     query = writer.start()
-    if available_now:
+    if until_done:
         query.awaitTermination()
     return query
 
@@ -58,10 +63,14 @@ def _dedup_batch(root: str):
 
 
 def stream_payload_dedup(spark: SparkSession, landing: str, root: str, schema: StructType,
-                         max_files: int = 1) -> DataFrame:
-    """Pass each fetch on once however often it is delivered; returns the per-payload table."""
-    _run(landed(spark, landing, schema, max_files), root, "payload_dedup", _dedup_batch(root))
-    return payload_dedup_table(spark, root)
+                         max_files: int = 1, until_done: bool = True, every: str | None = None):
+    """Pass each fetch on once however often it is delivered.
+
+    With ``until_done`` (the default) processes what has landed and returns the
+    per-payload table; otherwise returns the running query (trigger ``every``, e.g. '5 minutes').
+    """
+    query = _run(landed(spark, landing, schema, max_files), root, "payload_dedup", _dedup_batch(root), until_done, every)
+    return payload_dedup_table(spark, root) if until_done else query
 
 
 def payload_dedup_table(spark: SparkSession, root: str) -> DataFrame:
@@ -106,11 +115,16 @@ def _observation_batch(root: str, id_base: int, after=None, record_seen: bool =
 
 def stream_observation_merge(spark: SparkSession, landing: str, root: str, base: DataFrame, schema: StructType,
                              max_files: int = 1, after=None, name: str = "observation_merge",
-                             record_seen: bool = False) -> DataFrame:
-    """Merge streamed observation rows into the history; returns the history once all landed rows are in."""
+                             record_seen: bool = False, until_done: bool = True, every: str | None = None):
+    """Merge streamed observation rows into the history.
+
+    With ``until_done`` returns the history once all landed rows are in; otherwise returns
+    the running query.
+    """
     id_base = start_history(spark, root, base)
-    _run(landed(spark, landing, schema, max_files), root, name, _observation_batch(root, id_base, after, record_seen))
-    return store.read_listings(spark, root)
+    query = _run(landed(spark, landing, schema, max_files), root, name,
+                 _observation_batch(root, id_base, after, record_seen), until_done, every)
+    return store.read_listings(spark, root) if until_done else query
 
 
 def _payload_batch(root: str, home: str, rival: str, id_base: int):
@@ -136,11 +150,17 @@ def _payload_batch(root: str, home: str, rival: str, id_base: int):
 
 
 def stream_feed_ingest(spark: SparkSession, landing: str, root: str, base: DataFrame, schema: StructType,
-                       home: str = "home", rival: str = "rival", max_files: int = 1) -> DataFrame:
-    """Ingest payloads as they land (a payload id seen before is ignored); returns the history."""
+                       home: str = "home", rival: str = "rival", max_files: int = 1, until_done: bool = True,
+                       every: str | None = None):
+    """Ingest payloads as they land (a payload id seen before is ignored).
+
+    With ``until_done`` returns the history once all landed payloads are in; otherwise
+    returns the running query.
+    """
     id_base = start_history(spark, root, base)
-    _run(landed(spark, landing, schema, max_files), root, "feed_ingest", _payload_batch(root, home, rival, id_base))
-    return store.read_listings(spark, root)
+    query = _run(landed(spark, landing, schema, max_files), root, "feed_ingest",
+                 _payload_batch(root, home, rival, id_base), until_done, every)
+    return store.read_listings(spark, root) if until_done else query
 
 
 # Derived tables kept current per batch.
