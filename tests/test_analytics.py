@@ -86,17 +86,21 @@ def test_scorer_beats_chance_on_held_out_days(spark, data_dir):
     assert auc > 0.6
 
 
-def test_forecast_stays_within_recent_prices_and_backtests(spark, data_dir):
+def test_forecast_rules_and_backtest(spark, data_dir):
     lst = tables.listings(spark, os.path.join(data_dir, "sf0.01"))
-    fc = price_forecast(lst, window=7)
-    recent = lst.where(F.col("final_price").isNotNull()).withColumn(
+    fc = price_forecast(lst)
+    last = lst.where(F.col("final_price").isNotNull()).withColumn(
         "_n", F.row_number().over(Window.partitionBy("source", "sku").orderBy(F.col("scraped_date").desc()))
-    ).where("_n <= 7").groupBy("source", "sku").agg(F.min("final_price").alias("lo"), F.max("final_price").alias("hi"))
-    bad = fc.join(recent, ["source", "sku"]).where(
-        (F.col("forecast_price") < F.col("lo") - 0.01) | (F.col("forecast_price") > F.col("hi") + 0.01))
-    assert bad.count() == 0
-    bt = forecast_backtest(lst).select(F.avg(F.abs(F.col("forecast_price") - F.col("actual_price")))).first()[0]
-    assert bt is not None and float(bt) >= 0
+    ).where("_n = 1").select("source", "sku", "final_price", "regular_price")
+    checked = fc.join(last, ["source", "sku"])
+    held = checked.where(F.col("method") == "hold")
+    assert held.where(F.col("forecast_price") != F.col("final_price")).count() == 0
+    ends = checked.where(F.col("method") == "promotion_ends")
+    assert ends.where(F.col("forecast_price") != F.col("regular_price")).count() == 0
+    bt = forecast_backtest(lst).select(
+        F.avg(F.abs(F.col("forecast_price") - F.col("actual_price"))).alias("f"),
+        F.avg(F.abs(F.col("naive_price") - F.col("actual_price"))).alias("n")).first()
+    assert bt.f <= bt.n
 
 
 def listings(spark, rows):
