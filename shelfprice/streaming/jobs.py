@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfprice.operators.conform import conform_listings, rejected_rows, valid_rows
+from shelfprice.operators.conform import conform_listings
 from shelfprice.operators.listings import source_kpis
 from shelfprice.operators.normalize import as_observations, normalize_documents
 from shelfprice.functions.pricing import is_out_of_stock
 from shelfprice.sources import store
 from shelfprice.sources.payloads import delivered_once, payload_documents, rejected_from_documents
 from shelfprice.sources.store import PARTITIONS, partition_filter, path
-from shelfprice.streaming.history import log_batch, read_log, rebuild_partitions, start_history
+from shelfprice.streaming.history import read_log, rebuild_partitions, start_history
 
 
 def landed(spark: SparkSession, folder: str, schema: StructType, max_files: int = 1) -> DataFrame:
@@ -86,19 +86,52 @@ def payload_dedup_table(spark: SparkSession, root: str) -> DataFrame:
 # History upkeep from observation rows or payloads.
 def _log_and_rebuild(spark: SparkSession, root: str, observations: DataFrame, batch_id: int,
                      id_base: int) -> list[tuple]:
-    """Validate, quarantine and log one batch, then rebuild the partitions it touched.
+    """Validate one batch, log its rows once, then rebuild the partitions it touched.
 
+    Rows are written to ``rows/batch_id=<n>`` partitioned by (valid, scraped_date, source):
+    valid rows are the observation log, the others the quarantine with their reason. The
+    partitions a batch saw and touched are read from the folder names, without a job.
     Returns every (scraped_date, source) the batch's rows name, valid or not.
     """
-    conformed = conform_listings(observations).persist()
-    stats = conformed.groupBy(*PARTITIONS).agg(F.count_if(F.col("reject_reason").isNull()).alias("valid")).collect()
-    seen = [(r[0], r[1]) for r in stats]
-    parts = [(r[0], r[1]) for r in stats if r[2] > 0]
-    rejected_rows(conformed).write.mode("overwrite").parquet(path(root, "quarantine", "rows", f"batch_id={batch_id}"))
-    log_batch(valid_rows(conformed), root, "observations", batch_id)
-    conformed.unpersist()
-    rebuild_partitions(spark, root, parts, batch_id, id_base)
-    return seen
+    conformed = conform_listings(observations).withColumn("valid", F.col("reject_reason").isNull())
+    out = path(root, "rows", f"batch_id={batch_id}")
+    conformed.write.mode("overwrite").partitionBy("valid", *PARTITIONS).parquet(out)
+    seen, parts = set(), set()
+    for valid, day, source in partition_folders(spark, out):
+        seen.add((day, source))
+        if valid:
+            parts.add((day, source))
+    rebuild_partitions(spark, root, sorted(parts, key=str), batch_id, id_base)
+    return sorted(seen, key=str)
+
+
+def partition_folders(spark: SparkSession, folder: str) -> list[tuple]:
+    """(valid, scraped_date, source) of the partition folders Spark wrote below ``folder``."""
+    import datetime as dt
+    from urllib.parse import unquote
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+
+    def value(name):
+        raw = unquote(name.split("=", 1)[1])
+        return None if raw == "__HIVE_DEFAULT_PARTITION__" else raw
+    found = []
+    for v in fs.listStatus(base):
+        if not v.isDirectory() or not v.getPath().getName().startswith("valid="):
+            continue
+        valid = value(v.getPath().getName()) == "true"
+        for d in fs.listStatus(v.getPath()):
+            if not d.isDirectory() or not d.getPath().getName().startswith("scraped_date="):
+                continue
+            day = value(d.getPath().getName())
+            for src in fs.listStatus(d.getPath()):
+                if src.isDirectory() and src.getPath().getName().startswith("source="):
+                    found.append((valid, None if day is None else dt.date.fromisoformat(day),
+                                  value(src.getPath().getName())))
+    return found
 
 
 def _observation_batch(root: str, id_base: int, after=None, record_seen: bool = False):
