@@ -1,7 +1,8 @@
 """Product identities: connected components of the stored match pairs.
 
 Every node starts with its own label (``source:sku``) and repeatedly takes the smallest
-label among itself and its neighbours until no label changes. Each round is a join
+label among itself and its neighbours, then the label of that label (pointer jumping),
+until no label changes. Each round is a join
 and a partially aggregated ``min`` per node, so a product with many partners is
 reduced on the map side; the state is checkpointed every round to cut the lineage.
 """
@@ -39,10 +40,14 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
             .select(F.col("src").alias("node"), "offer")
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
         updated = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label"))
-            .alias("_changed")).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count() > 0
-        labels = updated.drop("_changed")
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("offer", "label")).alias("_new"))
+        # Pointer jumping: also take the label of the node named by the new label, so long
+        # chains collapse in a logarithmic number of rounds instead of one hop per round.
+        via = updated.select(F.col("node").alias("_new"), F.col("_new").alias("_via"))
+        jumped = updated.join(via, "_new", "left").select(
+            "node", F.least("_new", F.coalesce("_via", "_new")).alias("label"), "_old").checkpoint()
+        changed = jumped.where(F.col("label") < F.col("_old")).limit(1).count() > 0
+        labels = jumped.drop("_old")
         if not changed or (max_rounds is not None and rounds >= max_rounds):
             return labels
 

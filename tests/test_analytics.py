@@ -168,3 +168,19 @@ def test_complete_prompts_retries_once_and_keeps_errors(spark):
     assert got["ok"] == ("reply to ok", None)
     assert got["flaky"] == ("reply to flaky", None)
     assert got["broken"][0] is None and "model unavailable" in got["broken"][1]
+
+
+def test_components_of_a_long_chain(spark):
+    from shelfprice.operators.clusters import connected_components
+    # A made-up chain h00 - r00 - h01 - r01 - ... plus a separate pair.
+    edges = []
+    for i in range(30):
+        edges.append((f"home:h{i:02d}", f"rival:r{i:02d}"))
+        if i < 29:
+            edges.append((f"home:h{i + 1:02d}", f"rival:r{i:02d}"))
+    edges.append(("home:zz", "rival:zz"))
+    got = {r.node: r.label for r in connected_components(spark.createDataFrame(edges, "src string, dst string"))
+           .collect()}
+    assert len(got) == 62
+    assert {v for k, v in got.items() if "zz" not in k} == {"home:h00"}
+    assert got["rival:zz"] == "home:zz"
