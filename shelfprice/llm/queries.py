@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm import languages, packing, pii, quality, similar
+from shelfprice.llm import (decontaminate, fingerprints, languages, packing, pii, quality, sharding, similar,
+                            urls)
 from shelfprice.llm.common import documents, remainder_of
 
 
@@ -62,3 +63,44 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class, number of similar texts and number of copies of every document."""
     return similar.similar_documents(documents(spark, root))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, also with some words replaced."""
+    return decontaminate.contaminated(documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to keep each page, by rules for places on the web and for unwanted words in host names."""
+    places = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+              ("block", "net/es/"), ("block", "net/fr/"))
+    rules = (*(urls.place_rule(*p) for p in places), *urls.UNWANTED_HOSTS)
+    return urls.judge_urls(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"), rules)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness.
+
+    The edited version has its second half replaced by the beginning of the next document,
+    by descending id.
+    """
+    docs = documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = fingerprints.with_next(docs.withColumn("print", fingerprints.fingerprint(F.col("text"))), "doc_id", ["text", "print"])
+    n = F.char_length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print") \
+        .withColumn("edited_print", fingerprints.fingerprint(F.col("edited")))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("print")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        fingerprints.resemblance(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        fingerprints.resemblance(F.col("print"), F.col("next_print")).alias("near_next"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in sixteen shards of nearly equal bytes."""
+    placed = sharding.shard_documents(documents(spark, root), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
