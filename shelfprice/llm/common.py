@@ -35,6 +35,12 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def minus_rows(docs: DataFrame, dropped: DataFrame, key: str, text: str) -> DataFrame:
+    """Rows of ``docs`` whose hash of key and text is not among the ``row_key`` of a stored table."""
+    own = F.xxhash64(docs[key], docs[text])
+    return docs.join(small_side(dropped), own == dropped["row_key"], "left_anti")
+
+
 def bounded_sample(df: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label, chosen by a hash of ``key``; all rows if there are fewer.
 

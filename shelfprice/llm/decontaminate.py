@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import small_side, stored
+from shelfprice.llm.common import minus_rows, small_side, stored
 from shelfprice.llm.words import gram_hashes, let, word_hashes
 
 # Word positions that count; the masks differ so that few replacements can hit all of them.
@@ -30,17 +30,9 @@ def _seed_rows(words: DataFrame, *keep: str) -> DataFrame:
         .select(*keep, F.col("col").alias("seed"), (F.col("pos") % F.col("_windows")).alias("at"))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                 item: str = "item_id", item_text: str = "text", window: int = 15, threshold: float = 0.8) -> DataFrame:
-    """Documents that hold a passage of a benchmark item.
-
-    A passage counts if, among ``window`` consecutive words of the item (or all words of a
-    shorter one), at least the share ``threshold`` stands at the same places in the document.
-    Returns one row for each document and item: key, item, ``first_word`` (where the item's
-    first word would lie in the document, from 0; negative if the item begins before it),
-    ``matched`` words along the whole item, and ``similarity``, the best window's share.
-    Null and empty texts match nothing. Repeated rows give one row.
-    """
+def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str, item_text: str, window: int,
+           threshold: float) -> DataFrame:
+    """row_key, key, item, first_word, matched and similarity of each document's best match with each item."""
     items = stored(benchmark.select(F.col(item).alias("item"), word_hashes(F.col(item_text)).alias("words"))
                    .where(F.size("words") > 0).distinct())
     named = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text)).alias("row_key"), F.col(text).alias("text"))
@@ -66,4 +58,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
     each = found.select("key", "row_key", F.explode(F.transform("spots", compare)).alias("m")).where(F.col("m.similarity") >= threshold)
     best = each.groupBy("row_key", "m.item").agg(F.first("key").alias("key"), F.max("m").alias("m"))
-    return best.select(F.col("key").alias(key), F.col("m.item").alias(item), "m.first_word", "m.matched", "m.similarity")
+    return best.select("row_key", "key", "m.item", "m.first_word", "m.matched", "m.similarity")
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                 item: str = "item_id", item_text: str = "text", window: int = 15, threshold: float = 0.8) -> DataFrame:
+    """Documents that hold a passage of a benchmark item.
+
+    A passage counts if, among ``window`` consecutive words of the item (or all words of a
+    shorter one), at least the share ``threshold`` stands at the same places in the document.
+    Returns one row for each document and item: key, item, ``first_word`` (where the item's
+    first word would lie in the document, from 0; negative if the item begins before it),
+    ``matched`` words along the whole item, and ``similarity``, the best window's share.
+    Null and empty texts match nothing. Repeated rows give one row.
+    """
+    return _leaks(docs, benchmark, key, text, item, item_text, window, threshold).select(
+        F.col("key").alias(key), F.col("item").alias(item), "first_word", "matched", "similarity")
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                  item: str = "item_id", item_text: str = "text", window: int = 15, threshold: float = 0.8) -> DataFrame:
+    """The rows that ``contaminated`` does not name, with all their columns."""
+    leaks = stored(_leaks(docs, benchmark, key, text, item, item_text, window, threshold).select("row_key").distinct())
+    return minus_rows(docs, leaks, key, text)

@@ -98,8 +98,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
 
     ``per_language`` bounds the sample; rows without a language or without letters teach
     nothing. n-grams are counted on the executors. ``slack`` times the least cosine of the
-    sample's texts of a size class is the limit of rejection. Raises ValueError if no row
-    is labelled.
+    sample's texts of a size class is the limit of rejection. If no row is labelled, the
+    model knows no language: every text is ``und``, and only texts without letters are rejected.
     """
     rows = bounded_sample(labelled.select(F.col(key).alias("k"), F.col(lang).alias("lang"), F.col(text).alias("t")),
                           "k", "lang", per_language).where(F.col("t").rlike(r"\p{L}"))
@@ -111,7 +111,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
 
     sample = rows.mapInPandas(count, "k string, lang string, counts array<float>").toPandas()
     if sample.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros(1))
     sample = sample.sort_values(["lang", "k"])
     counts = np.stack(sample["counts"]).astype(np.float64)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1

@@ -103,7 +103,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, text: str = "text", key
 
     ``per_label`` bounds the sample of each label. The sample is cut into ``shards`` that
     learn side by side; their weights are averaged. Rows with a null label teach nothing.
-    Raises ValueError if there is no labelled text.
+    Without any labelled text every score is 0.5.
     """
     chosen = bounded_sample(labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")), "k", "y", per_label)
     rows = documents.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(chosen), "k")
@@ -125,10 +125,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, text: str = "text", key
 
     learned = rows.select("k", "t", "y", shard).groupBy("shard").applyInPandas(learn, "bucket long, weight double") \
         .groupBy("bucket").agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("n")).toPandas()
-    if learned.empty:
-        raise ValueError("no labelled text to learn quality from")
     weights = np.zeros(BUCKETS + 1)
-    weights[learned["bucket"]] = learned["weight"] / learned["n"].max()
+    if len(learned):
+        weights[learned["bucket"]] = learned["weight"] / learned["n"].max()
     return QualityModel(weights)
 
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import in_blocks, small_side, stored
+from shelfprice.llm.common import in_blocks, minus_rows, small_side, stored
 from shelfprice.llm.text import mix, shingles, word_hashes
 from shelfprice.operators.clusters import connected_components
 
@@ -103,16 +103,8 @@ def _components(n: int, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
             return label
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
-                      threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
-    """One row per input row: key, class_id, links and copies.
-
-    ``class_id`` is the smallest key among all texts reachable over links or equality,
-    ``links`` the number of different texts at or above the threshold, and ``copies`` the
-    number of rows with this very text. A null text or one without words is similar to
-    nothing: it is its own class, without links. A text of fewer than ``size`` words is one
-    n-gram. Repeated rows count as copies.
-    """
+def _classes(docs: DataFrame, key: str, text: str, size: int, threshold: float, tolerance: float) -> DataFrame:
+    """One row per input row: row_key, key, class_id, links, copies, and whether the row stands for its class."""
     kind = docs.schema[key].dataType.simpleString()
 
     def sketch(batches):
@@ -122,11 +114,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 words, first = word_hashes(texts[part])
                 grams = [shingles(words[a:b], size) for a, b in zip(first[:-1], first[1:])]
                 yield pd.DataFrame({"key": batch["key"].iloc[part], "same": batch["same"].iloc[part],
+                                    "row_key": batch["row_key"].iloc[part],
                                     "grams": [len(g) for g in grams],
                                     "bands": [band_keys(minhashes(g)) if len(g) else [] for g in grams]})
 
-    named = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("same"), F.col(text).alias("text"))
-    rows = stored(named.mapInPandas(sketch, f"key {kind}, same long, grams long, bands array<long>"))
+    named = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("same"),
+                        F.xxhash64(F.col(key), F.col(text)).alias("row_key"), F.col(text).alias("text"))
+    rows = stored(named.mapInPandas(sketch, f"key {kind}, same long, row_key long, grams long, bands array<long>"))
 
     bands = rows.select("same", F.explode("bands").alias("band"))
     heads = bands.groupBy("band").agg(F.min("same").alias("head"), F.max("same").alias("last")).where("head < last")
@@ -179,9 +173,34 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = rows.where("grams > 0").groupBy("same").agg(F.min("key").alias("least"), F.count(F.lit(1)).alias("copies")) \
         .join(small_side(stored(links)), "same", "left").withColumn("class", F.coalesce("class", "same"))
     texts = stored(texts)
-    classes = texts.join(texts.groupBy("class").agg(F.min("least").alias("class_id")), "class") \
-        .select("same", "class_id", "links", "copies")
+    first = texts.groupBy("class").agg(F.min(F.struct("least", "same")).alias("first"))
+    classes = texts.join(first, "class").select("same", "first", "links", "copies")
     alone = F.col("grams") == 0
-    return rows.select("key", "same", "grams").join(classes, "same", "left").select(
-        F.col("key").alias(key), F.when(alone, F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("links", F.lit(0)).alias("links"), F.when(alone, F.lit(1)).otherwise(F.col("copies")).alias("copies"))
+    return rows.select("row_key", "key", "same", "grams").join(classes, "same", "left").select(
+        "row_key", "key", F.when(alone, F.col("key")).otherwise(F.col("first.least")).alias("class_id"),
+        F.coalesce("links", F.lit(0)).alias("links"), F.when(alone, F.lit(1)).otherwise(F.col("copies")).alias("copies"),
+        (alone | (F.col("key").eqNullSafe(F.col("first.least")) & (F.col("same") == F.col("first.same")))).alias("stands"))
+
+
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
+                      threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
+    """One row per input row: key, class_id, links and copies.
+
+    ``class_id`` is the smallest key among all texts reachable over links or equality,
+    ``links`` the number of different texts at or above the threshold, and ``copies`` the
+    number of rows with this very text. A null text or one without words is similar to
+    nothing: it is its own class, without links. A text of fewer than ``size`` words is one
+    n-gram. Repeated rows count as copies.
+    """
+    return _classes(docs, key, text, size, threshold, tolerance).select(F.col("key").alias(key), "class_id", "links", "copies")
+
+
+def one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
+                  threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
+    """One row of each class, with all its columns: the one with the smallest key, null before all others.
+
+    Texts without words are all kept. Of rows that repeat both key and text, one stays.
+    """
+    found = _classes(docs, key, text, size, threshold, tolerance)
+    kept = minus_rows(docs, stored(found.where(~F.col("stands")).select("row_key").distinct()), key, text)
+    return kept.dropDuplicates([key, text])
