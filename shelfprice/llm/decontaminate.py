@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shelfprice.llm.common import minus_rows, small_side, stored
 from shelfprice.llm.words import gram_hashes, let, word_hashes
 
-# Word positions that count; the masks differ so that few replacements can hit all of them.
-MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 6, 7), (0, 1, 4, 5, 7))
+# Word positions that count. Three replaced words among fifteen leave a window that matches one of the masks.
+MASKS = ((0, 1, 6, 7, 8), (0, 1, 3, 7, 8))
 
 
 def _seeds(hashes):
