@@ -118,9 +118,12 @@ def parse_single_json(text: Column) -> Column:
     """Parse text holding exactly one complete JSON value (nothing after it); else null.
 
     ``try_parse_json`` alone accepts trailing content, so the text is parsed inside
-    ``[<text>, "end"]``: only a single complete value leaves exactly two elements, and
-    the first is the document. NaN, Infinity and repeated object keys are invalid.
+    ``[<text>, "<end mark>"]``: only a single complete value leaves two elements of which
+    the second is the end mark. The mark is the text's own checksum, which the text cannot
+    hold itself. NaN, Infinity and repeated object keys are invalid.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"end"]')))
+    mark = F.md5(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), mark, F.lit('"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 2, F.element_at(items, 1))
+    ended = F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == mark
+    return F.when((F.size(items) == 2) & ended, F.get(items, F.lit(0)))

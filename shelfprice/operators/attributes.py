@@ -23,27 +23,24 @@ PACK_PATTERN = r"(?i)(?:แพ็ค|pack|x)\s*(\d+)"
 # Words removed from the descriptor besides brand, volume and pack expressions.
 DESCRIPTOR_NOISE = r"[()\[\].,/]|ขนาด|ตรา"
 
-# The alias dictionary is broadcast; refuse one larger than this many rows.
-MAX_ALIASES = 100_000
-
-
-def _checked_aliases(aliases: DataFrame) -> DataFrame:
-    n = aliases.count()
-    if n > MAX_ALIASES:
-        raise ValueError(f"brand alias table has {n} rows; more than {MAX_ALIASES} cannot be broadcast")
-    return aliases.select(F.lower("alias").alias("_alias"), "brand")
+# Aliases and names meet on at most this many leading characters of the alias.
+ALIAS_KEY = 8
 
 
 def brand_of_names(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each distinct name, the brand of the longest alias it contains (ties: smaller brand).
 
     Latin aliases compare ignoring case (both sides are lower-cased; Thai has no case).
-    The dictionary is broadcast after a size check, so the containment test is a
-    map-side join whose cost is linear in the number of distinct names.
+    Each name offers its short substrings, an alias offers its first characters, and only
+    names and aliases that agree there are compared in full. So the dictionary may have
+    any size, and a name meets only the few aliases that might be in it.
     """
-    dictionary = F.broadcast(_checked_aliases(aliases))
-    lowered = names.withColumn("_lower", F.lower(F.col("name")))
-    hits = lowered.join(dictionary, F.col("_lower").contains(F.col("_alias")))
+    dictionary = aliases.select(F.lower("alias").alias("_alias"), "brand").withColumn("_key", F.left("_alias", F.lit(ALIAS_KEY)))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("_lower"), F.lit(1)))
+    keys = F.flatten(F.transform(starts, lambda i: F.transform(
+        F.sequence(F.lit(1), F.lit(ALIAS_KEY)), lambda n: F.substring(F.col("_lower"), i, n))))
+    lowered = names.withColumn("_lower", F.lower(F.col("name"))).withColumn("_key", F.explode(F.array_distinct(keys)))
+    hits = lowered.join(dictionary, "_key").where(F.col("_lower").contains(F.col("_alias")))
     order = F.struct((-F.length("_alias")).alias("l"), F.col("brand").alias("b"), F.col("_alias").alias("a"))
     best = F.min_by(F.struct("brand", "_alias"), order)
     return hits.groupBy("name").agg(best.alias("_best")).select(

@@ -7,6 +7,7 @@ calls a caller-supplied client in Arrow batches on executors, with one retry.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -17,15 +18,16 @@ from shelfprice.functions.pricing import money_text
 from shelfprice.operators.ranking import top_k
 
 DEFAULT_MATCH_TEMPLATE = (
-    "Pair equivalent products of two supermarkets for {date}.\n"
-    "Pair only the same brand, the same volume and the same piece count; never a single with a pack.\n"
-    "If nothing matches exactly, leave the product out. Use only the SKUs given.\n\n"
-    "{home} products:\n{home_digest}\n\n{rival} products:\n{rival_digest}\n\n"
-    'Answer with a JSON array only: [{{"home_id": "<sku>", "rival_id": "<sku>", "product_name": "..."}}]'
+    "Below are listings of {home} and {rival} on {date}, one per line: SKU, title, price, discount.\n"
+    "Task: find listings that a shopper could swap without noticing a difference in maker, size or number of "
+    "pieces. A wrong pair does more harm than a missing one.\n"
+    'Reply with JSON and nothing else, one object per pair: [{{"home_id": "...", "rival_id": "...", "product_name": "..."}}]\n\n'
+    "{home} products:\n{home_digest}\n\n{rival} products:\n{rival_digest}\n"
 )
 DEFAULT_REPORT_TEMPLATE = (
-    "Write a pricing report for {date}, category {category}, on how {home} prices compare with {rival}.\n"
-    "Name every product with both prices and the gap.\n\n{comparison}"
+    "Today is {date}. The table compares matched {category} of {home} with {rival}, largest gap first.\n"
+    "Summarise for a category manager what to reprice and what to promote. Quote both prices for each product.\n\n"
+    "{comparison}\n"
 )
 
 
@@ -62,11 +64,16 @@ FROM (""", ") GROUP BY scraped_date, source"])
 
 
 def fill_template(template: str, values: dict) -> F.Column:
-    """Replace ``{name}`` placeholders with column values (literal text stays as it is)."""
-    out = F.lit(template.replace("{{", "\x00").replace("}}", "\x01"))
-    for name, col in values.items():
-        out = F.replace(out, F.lit("{" + name + "}"), F.coalesce(col, F.lit("")))
-    return F.replace(F.replace(out, F.lit("\x00"), F.lit("{")), F.lit("\x01"), F.lit("}"))
+    """Fill ``{name}`` placeholders with column values; ``{{`` and ``}}`` stand for braces.
+
+    The template is read once, so braces inside a value stay as they are.
+    """
+    parts = []
+    for piece in re.split(r"(\{\{|\}\}|\{\w+\})", template):
+        name = piece[1:-1]
+        filled = piece.startswith("{") and name in values
+        parts.append(F.coalesce(values[name], F.lit("")) if filled else F.lit({"{{": "{", "}}": "}"}.get(piece, piece)))
+    return F.concat(*parts)
 
 
 def match_prompts(digests: DataFrame, template: str = DEFAULT_MATCH_TEMPLATE, home: str = "home",
@@ -100,12 +107,13 @@ def assemble_prompts(digests: DataFrame, comparison_digests: DataFrame | None =
 
 
 def complete_prompts(prompts: DataFrame, client: Callable[[str], str], retries: int = 1,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int = 64) -> DataFrame:
     """Call ``client`` on every prompt in Arrow batches; keep a trimmed reply or the error.
 
     ``client`` is any picklable function from prompt text to reply text (for a hosted
     model, a function that performs the request). A failed call is retried ``retries``
-    times; the last error is kept in ``error`` and the reply is null. Spark may
+    times; the last error is kept in ``error`` and the reply is null. Calls are spread over
+    ``partitions`` tasks, since they wait more than they compute. Spark may
     recompute this frame, calling the client again, so write the result before reuse.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,5 +132,4 @@ def complete_prompts(prompts: DataFrame, client: Callable[[str], str], retries:
             yield pdf.assign(reply=replies, error=errors)
 
     schema = prompts.schema.simpleString()[len("struct<"):-1] + ",reply:string,error:string"
-    source = prompts if partitions is None else prompts.repartition(partitions)
-    return source.mapInPandas(run, schema)
+    return prompts.repartition(partitions).mapInPandas(run, schema)

@@ -6,10 +6,10 @@ partitions the rows by (group, order), numbers rows inside each partition, and a
 count of the group's rows in earlier partitions. The per-partition counts form a table
 of at most (partitions + groups) rows, which is broadcast.
 
-The numbered rows are persisted (memory, spilling to disk) so that the counts and the
-rows come from one range partitioning: two separate range exchanges sample with
-different seeds and could disagree on boundaries. A lost cached block is rebuilt from
-the same shuffle with the same boundaries, so the numbering survives executor loss.
+The numbered rows are checkpointed so that the counts and the rows come from one range
+partitioning: two separate range exchanges sample with different seeds and could disagree
+on boundaries. The files are shared, so the numbering survives the loss of an executor,
+and nothing stays in executor memory.
 
 Top-k cuts (``row_number() <= k``) stay plain windows: Spark plans them with a group
 limit before the shuffle, so each group sends at most k rows per map task.
@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from pyspark.storagelevel import StorageLevel
+
+from shelfprice.session import checkpoint_root
 
 
 def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank",
@@ -30,6 +31,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name:
     ``order`` must end in a unique key so that the result is deterministic.
     ``group_cols`` must not be null.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     tagged = (
@@ -37,7 +39,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name:
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     stats = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = F.sum("_n").over(Window.partitionBy(*group_cols).orderBy("_pid")) - F.col("_n")

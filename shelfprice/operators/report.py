@@ -142,51 +142,44 @@ def brand_price_index(comparison: DataFrame, listings: DataFrame, aliases: DataF
     return agg.withColumn("price_index", _ratio(F.col("home_total"), F.col("rival_total")) * F.lit(100.0))
 
 
-def _float_text(x: Column) -> Column:
-    """A decimal printed as its double (45.00 -> '45.0'), as a report shows amounts."""
-    return x.cast("double").cast("string")
-
-
-def comparison_text(comparison_rows: DataFrame, home_label: str = "home", rival_label: str = "rival",
-                    dearer: str = "home dearer", cheaper: str = "home cheaper", similar: str = "similar") -> Column:
-    """Four lines per pair: product; each side's price, regular, discount, [promo] and [stock]; the gap."""
-    def side_line(label, p):
-        promo = F.when(F.col(f"{p}_promo") != "", F.concat(F.lit(" ["), F.col(f"{p}_promo"), F.lit("]"))) \
-            .otherwise(F.lit(""))
-        return F.concat(F.lit(f"  {label}: ฿"), _float_text(F.col(f"{p}_final")), F.lit(" (regular ฿"),
-                        _float_text(F.col(f"{p}_regular")), F.lit(", discount "),
-                        _float_text(F.col(f"{p}_discount")), F.lit("%)"), promo, F.lit(" ["),
-                        F.col(f"{p}_stock"), F.lit("]"))
-    gap = _float_text(F.col("price_diff"))
-    sign = F.when(F.col("price_diff") > 0, F.concat(F.lit("+฿"), gap)).otherwise(F.concat(F.lit("฿"), gap))
-    pct = F.when(F.col("rival_final") == 0, F.lit("0")).otherwise(F.col("diff_pct").cast("string"))
-    label = (F.when(F.col("position") == HOME_DEARER, F.lit(dearer))
-             .when(F.col("position") == HOME_CHEAPER, F.lit(cheaper)).otherwise(F.lit(similar)))
-    return F.concat_ws("\n", F.concat(F.lit("• "), F.col("product")), side_line(home_label, "home"),
-                       side_line(rival_label, "rival"),
-                       F.concat(F.lit("  gap: "), sign, F.lit(" ("), pct, F.lit("%) <- "), label))
+def _side(label: str, p: str) -> Column:
+    """One side of a pair: label and price, then whatever is remarkable about the offer."""
+    notes = F.concat_ws(", ",
+                        F.when(F.col(f"{p}_discount") > 0, F.format_string("%s%% off %s", F.col(f"{p}_discount").cast("string"),
+                                                                           F.col(f"{p}_regular").cast("string"))),
+                        F.when(F.col(f"{p}_promo") != "", F.col(f"{p}_promo")),
+                        F.when(F.col(f"{p}_stock") != "", F.col(f"{p}_stock")))
+    return F.concat(F.lit(f"{label} "), F.col(f"{p}_final").cast("string"), F.when(notes != "", F.concat(F.lit(" ("), notes, F.lit(")")))
+                    .otherwise(F.lit("")))
+
+
+def comparison_text(home_label: str = "home", rival_label: str = "rival") -> Column:
+    """One line per pair: the gap first, then the product and both sides' offers, split by bars."""
+    gap = F.format_string("%+.2f THB", F.col("price_diff").cast("double"))
+    share = F.when(F.col("rival_final") != 0, F.format_string(" / %+.1f%%", F.col("diff_pct"))).otherwise(F.lit(""))
+    return F.concat_ws(" | ", F.concat(gap, share), F.col("product"), _side(home_label, "home"), _side(rival_label, "rival"))
 
 
 def comparison_digest(comparison: DataFrame, n: int = 50, **labels) -> DataFrame:
-    """Per day, the comparison in gap order rendered as text blocks, ``n`` blocks per row.
+    """Per day, the comparison in gap order as text, one line per pair and ``n`` lines per row.
 
-    A day's blocks are split into chunks of ``n`` so that no cell, and no task, has to
+    A day's lines are split into chunks of ``n`` so that no cell, and no task, has to
     hold a whole day: chunk k holds ranks k*n+1 to (k+1)*n.
     """
     ranked = rank_within(comparison, ["scraped_date"], [F.col("price_diff").desc(), F.col("pos")])
-    blocks = ranked.select("scraped_date", "rank", comparison_text(ranked, **labels).alias("block"))
+    blocks = ranked.select("scraped_date", "rank", comparison_text(**labels).alias("block"))
     chunked = blocks.withColumn("chunk", ((F.col("rank") - 1) / n).cast("int"))
     agg = chunked.groupBy("scraped_date", "chunk").agg(
         F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"),
         F.array_sort(F.collect_list(F.struct("rank", "block"))).alias("_b"))
     return agg.select("scraped_date", "chunk", "first_rank", "last_rank",
-                      F.array_join(F.transform("_b", lambda b: b["block"]), "\n\n").alias("digest"))
+                      F.array_join(F.transform("_b", lambda b: b["block"]), "\n").alias("digest"))
 
 
-def _mention(prefix: str = "") -> Column:
-    return F.format_string("%s (home ฿%s vs rival ฿%s, gap ฿%s)", F.col(f"{prefix}product"),
-                           F.col(f"{prefix}home_final").cast("string"), F.col(f"{prefix}rival_final").cast("string"),
-                           F.col(f"{prefix}price_diff").cast("string"))
+def _mention() -> Column:
+    """A product with both prices and the gap."""
+    return F.format_string("%s: %s here, %s there, %+.2f", F.col("product"), F.col("home_final").cast("string"),
+                           F.col("rival_final").cast("string"), (F.col("home_final") - F.col("rival_final")).cast("double"))
 
 
 def _lines(df: DataFrame, order: str, text: Column, alias: str) -> DataFrame:
@@ -211,25 +204,18 @@ def pricing_report(comparison: DataFrame, listings: DataFrame, aliases: DataFram
     act = action_items(comparison, listings, aliases, 3, home, rival, attrs=attrs)
     promo = promotion_comparison(comparison, home, rival)
     parts = [
-        _lines(vul, "priority", F.concat(F.col("priority").cast("string"), F.lit(". "), _mention()), "vulnerable"),
-        _lines(stg, "priority", F.concat(F.col("priority").cast("string"), F.lit(". "), _mention()), "strong"),
-        _lines(act, "rank", F.format_string("%d. cut %s by ฿%s to ฿%s", "rank", "product",
-                                            F.col("price_cut").cast("string"), F.col("target_price").cast("string")),
-               "actions"),
-        _lines(promo, "side", F.format_string("%s: %.0f%% discounted, %.0f%% with offer text, top %s", "side",
-                                              F.col("discounted_share") * 100, F.col("promo_share") * 100,
-                                              F.coalesce("top_product", F.lit("-"))), "promotions"),
+        _lines(act, "rank", F.concat(F.lit("- "), _mention(), F.format_string("; lower by %s", F.col("price_cut").cast("string"))), "actions"),
+        _lines(vul, "priority", F.concat(F.lit("- "), _mention()), "dear"),
+        _lines(stg, "priority", F.concat(F.lit("- "), _mention()), "cheap"),
+        _lines(promo, "side", F.format_string("- %s: %.0f%% of products discounted, %.0f%% with an offer text", "side",
+                                              F.col("discounted_share") * 100, F.col("promo_share") * 100), "offers"),
     ]
     out = ov
     for p in parts:
         out = out.join(p, "scraped_date", "left")
-    content = F.concat_ws("\n\n",
-                          F.concat(F.lit("## Pricing report "), F.col("scraped_date").cast("string")),
-                          F.concat(F.lit("### Overview\n"), F.col("overview")),
-                          F.concat(F.lit("### Home dearer\n"), F.coalesce("vulnerable", F.lit("none"))),
-                          F.concat(F.lit("### Home cheaper\n"), F.coalesce("strong", F.lit("none"))),
-                          F.concat(F.lit("### Promotions\n"), F.coalesce("promotions", F.lit("none"))),
-                          F.concat(F.lit("### Actions\n"), F.coalesce("actions", F.lit("none"))))
+    sections = [("Reprice first", "actions"), ("Dearer than the rival", "dear"), ("Cheaper than the rival", "cheap"), ("Offers", "offers")]
+    content = F.concat_ws("\n\n", F.format_string("Prices on %s\n%s", F.col("scraped_date").cast("string"), F.col("overview")),
+                          *[F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{title}\n"), F.col(c))) for title, c in sections])
     return out.select("scraped_date", F.lit("pricing_analysis").alias("insight_type"), content.alias("content"))
 
 

@@ -2,7 +2,7 @@
 
 Jobs never read the clock: each stored insight is stamped at a fixed time of its own
 day (``match_time`` and ``report_time``, defaults 19:00 and 19:01), and its id is a hash
-of its type and day, so rerunning a day appends nothing new.
+of the job, its type and day, so rerunning a day appends nothing new.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def analyze_pricing_run(spark: SparkSession, listings: DataFrame, root: str, ali
     comparison = cmp.compare_matched(pairs.join(ready, "scraped_date", "left_semi"), listings, home, rival).checkpoint()
     reports = report.pricing_report(comparison, listings, aliases, home=home, rival=rival)
     store.append_insights(spark, root, reports.select(
-        store.insight_id(F.lit(INSIGHT_ANALYSIS), F.col("scraped_date")).alias("id"), "insight_type", "content",
+        store.insight_id("analyze_pricing", F.lit(INSIGHT_ANALYSIS), F.col("scraped_date")).alias("id"), "insight_type", "content",
         stamp(F.col("scraped_date"), REPORT_TIME).alias("created_at")))
     return cmp.rank_by_gap(comparison)
 
@@ -77,17 +77,21 @@ def daily_match_compare_report(spark: SparkSession, listings: DataFrame, aliases
     pairs = ordered.withColumn("pos", (F.col("_n") - 1).cast("long")).withColumn("product_name", F.lit(None)
                                                                                  .cast("string"))
     comparison = cmp.compare_matched(pairs, listings, home, rival).checkpoint()
+    # Every day with both sides listed gets its match set and report, also if nothing matched.
+    days = sides.where(reason.isNull()).select("scraped_date").checkpoint()
     sets = comparison.groupBy("scraped_date").agg(F.array_sort(F.collect_list(F.struct(
         "pos", "home_sku", "rival_sku", "product"))).alias("_s"))
     content = F.to_json(F.transform("_s", lambda x: F.struct(
         x["home_sku"].alias("home_id"), x["rival_sku"].alias("rival_id"), x["product"].alias("product_name"))))
-    store.append_insights(spark, root, sets.select(
-        store.insight_id(F.lit(INSIGHT_MATCHES), F.col("scraped_date")).alias("id"),
-        F.lit(INSIGHT_MATCHES).alias("insight_type"), content.alias("content"),
+    store.append_insights(spark, root, days.join(sets, "scraped_date", "left").select(
+        store.insight_id("daily_match_compare", F.lit(INSIGHT_MATCHES), F.col("scraped_date")).alias("id"),
+        F.lit(INSIGHT_MATCHES).alias("insight_type"), F.coalesce(content, F.lit("[]")).alias("content"),
         stamp(F.col("scraped_date"), MATCH_TIME).alias("created_at")))
     reports = report.pricing_report(comparison, listings, aliases, home=home, rival=rival, attrs=attrs)
-    store.append_insights(spark, root, reports.select(
-        store.insight_id(F.lit(INSIGHT_ANALYSIS), F.col("scraped_date")).alias("id"), "insight_type", "content",
+    nothing = F.format_string("Prices on %s\n\nNo matched products.", F.col("scraped_date").cast("string"))
+    store.append_insights(spark, root, days.join(reports, "scraped_date", "left").select(
+        store.insight_id("daily_match_compare", F.lit(INSIGHT_ANALYSIS), F.col("scraped_date")).alias("id"),
+        F.lit(INSIGHT_ANALYSIS).alias("insight_type"), F.coalesce("content", nothing).alias("content"),
         stamp(F.col("scraped_date"), REPORT_TIME).alias("created_at")))
     return comparison.select(*cmp.DAILY_COLUMNS)
 
@@ -146,10 +150,13 @@ def model_match_run(spark: SparkSession, listings: DataFrame, root: str,
     digests = prompts.candidate_digest(listings, sample)
     asks = prompts.match_prompts(digests, template, home, rival)
     replies = prompts.complete_prompts(asks, client).checkpoint()
-    stored = replies.select(
-        store.insight_id(F.lit(INSIGHT_MATCHES), F.col("scraped_date")).alias("id"),
+    # A failed call is recorded as a skipped day, so that a later run can still store its reply.
+    store.record_skipped(replies.where(F.col("reply").isNull()).select("scraped_date", F.col("error").alias("status")),
+                         root, "model_match", uuid.uuid4().hex)
+    stored = replies.where(F.col("reply").isNotNull()).select(
+        store.insight_id("model_match", F.lit(INSIGHT_MATCHES), F.col("scraped_date")).alias("id"),
         F.lit(INSIGHT_MATCHES).alias("insight_type"),
-        F.coalesce(F.col("reply"), F.col("error")).alias("content"),
+        F.col("reply").alias("content"),
         stamp(F.col("scraped_date"), MATCH_TIME).alias("created_at"))
     classified = ins.classify_match_replies(stored).join(stored.select("id", "created_at"), "id")
     return store.append_insights(spark, root, classified)

@@ -19,7 +19,6 @@ from shelfprice.operators import history as history_ops
 from shelfprice.operators import insights as insight_ops
 from shelfprice.operators import listings as listing_ops
 from shelfprice.operators import matching as matching_ops
-from shelfprice.operators import merge as merge_ops
 from shelfprice.operators import normalize as normalize_ops
 from shelfprice.operators import prompts as prompt_ops
 from shelfprice.operators import quality as quality_ops
@@ -116,8 +115,9 @@ def conform_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_observations_into_history(spark: SparkSession, root: str) -> DataFrame:
-    incoming = conform_ops.valid_rows(conform_ops.conform_listings(tables.observations(spark, root)))
-    return merge_ops.merge_history(_l(spark, root), incoming)
+    """Quarantine invalid rows, rewrite the touched partitions of a seeded store, and return its history."""
+    work = _seeded_store(spark, root, "merge_observations")
+    return ingest_jobs.merge_observations(spark, tables.observations(spark, root), work)
 
 
 # Matching and comparison.
@@ -141,13 +141,6 @@ def home_dearer_latest_day(spark: SparkSession, root: str) -> DataFrame:
     return compare_ops.home_dearer_latest_day(_l(spark, root), tables.brand_aliases(spark, root))
 
 
-def daily_compare(spark: SparkSession, root: str) -> DataFrame:
-    """Model-free matching plus comparison for every day with both sides listed."""
-    listings = _l(spark, root)
-    pairs = matching_ops.match_products(listings, tables.brand_aliases(spark, root))
-    return compare_ops.compare_pairs(pairs, listings)
-
-
 # Insights.
 def _matches(spark, root):
     return insight_ops.latest_match_set(tables.insights(spark, root), _l(spark, root))
@@ -303,7 +296,9 @@ def assemble_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complete_prompts(spark: SparkSession, root: str) -> DataFrame:
-    return prompt_ops.complete_prompts(assemble_prompts(spark, root), daily_jobs.offline_matcher)
+    """Answers of the built-in matcher, which understands match prompts only."""
+    asks = prompt_ops.match_prompts(prompt_ops.candidate_digest(_l(spark, root)))
+    return prompt_ops.complete_prompts(asks, daily_jobs.offline_matcher)
 
 
 # Jobs, each run against a fresh store below the session's checkpoint folder.
@@ -343,3 +338,24 @@ def member_price_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def price_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return forecast_ops.forecast_backtest(_l(spark, root))
+
+
+def run_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Both feeds into a seeded history, then matches, prices and reports of the days they touched."""
+    return daily_jobs.run_daily(spark, tables.payloads(spark, root), _seeded_store(spark, root, "run_daily"),
+                                tables.brand_aliases(spark, root))
+
+
+# How many listings of each retailer stood behind each stored insight of one type.
+REPORT_BACKING_SQL = """
+SELECT i.id AS insight_id, i.created_at, count_if(l.source = 'home') AS home_products,
+       count_if(l.source = 'rival') AS rival_products
+FROM insights i LEFT JOIN price_listings l ON l.scraped_date = CAST(i.created_at AS DATE)
+WHERE i.insight_type = :insight_type GROUP BY i.id, i.created_at
+"""
+
+
+def run_sql(spark: SparkSession, root: str) -> DataFrame:
+    """A parameterised SELECT over the stored tables: the listings behind each pricing analysis."""
+    tables.register_tables(spark, root, ["price_listings", "insights"])
+    return tables.run_sql(spark, REPORT_BACKING_SQL, {"insight_type": "pricing_analysis"})

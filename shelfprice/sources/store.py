@@ -49,8 +49,11 @@ def read_insights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_listing_partitions(rows: DataFrame, root: str) -> None:
-    """Replace exactly the (scraped_date, source) partitions present in ``rows``."""
-    (rows.select("id", *LISTING_COLUMNS).repartition(*PARTITIONS).write.mode("overwrite")
+    """Replace exactly the (scraped_date, source) partitions present in ``rows``.
+
+    Rows are gathered by partition, and a large partition is spread over several tasks and files.
+    """
+    (rows.select("id", *LISTING_COLUMNS).hint("rebalance", *[F.col(c) for c in PARTITIONS]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path(root, "listings")))
 
 
@@ -66,10 +69,12 @@ def touched(incoming: DataFrame) -> list[tuple]:
 
 
 def partition_filter(parts: list[tuple]):
-    cond = F.lit(False)
-    for day, source in parts:
-        cond = cond | ((F.col("scraped_date") == F.lit(day)) & (F.col("source") == F.lit(source)))
-    return cond
+    """A condition on the partition columns that holds for exactly the given pairs.
+
+    It is a flat list of values, so it prunes folders and stays small for years of days.
+    """
+    wanted = [f"{day}|{source}" for day, source in parts if day is not None and source is not None]
+    return F.concat_ws("|", F.col("scraped_date").cast("string"), F.col("source")).isin(wanted)
 
 
 def upsert_listings(spark: SparkSession, root: str, incoming: DataFrame) -> list[tuple]:
@@ -89,8 +94,9 @@ def upsert_listings(spark: SparkSession, root: str, incoming: DataFrame) -> list
     merged = reduce_keys(stored.where(partition_filter(parts)), incoming)
     merged = assign_new_ids(merged, next_id).checkpoint()
     top = merged.agg(F.max("id")).first()[0]
-    write_listing_partitions(merged, root)
+    # First the watermark: a stop in between then wastes ids and never gives one out twice.
     set_id_watermark(spark, root, max(next_id, int(top or 0)))
+    write_listing_partitions(merged, root)
     return parts
 
 
@@ -112,9 +118,9 @@ def set_id_watermark(spark: SparkSession, root: str, value: int) -> None:
         .parquet(path(root, "_meta", "id_watermark"))
 
 
-def insight_id(insight_type, day) -> F.Column:
-    """A deterministic positive id for one insight of a type and day."""
-    return F.abs(F.xxhash64(F.lit("shelfprice"), insight_type, day.cast("string")))
+def insight_id(job: str, insight_type, day) -> F.Column:
+    """A deterministic positive id for the insight that one job stores for a type and day."""
+    return F.abs(F.xxhash64(F.lit("shelfprice"), F.lit(job), insight_type, day.cast("string")))
 
 
 def append_insights(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streaming jobs: payload dedup, feed ingest, observation merge, daily KPIs, stock alerts.
 
 Inputs are folders where files land (Parquet files of payload or observation rows);
-files are taken oldest first, ``max_files`` per micro-batch. Each job keeps its
+files are taken oldest first, up to ``max_bytes`` per micro-batch, so that many small files
+do not mean many rewrites. Each job keeps its
 Structured Streaming checkpoint under the store, so stopping and restarting resumes
 where it stopped, and ``foreachBatch`` writes are keyed by batch id, so a replayed
 batch replaces its own output instead of adding to it.
@@ -22,10 +23,12 @@ from shelfprice.sources.payloads import delivered_once, payload_documents, rejec
 from shelfprice.sources.store import PARTITIONS, partition_filter, path
 from shelfprice.streaming.history import read_log, rebuild_partitions, start_history
 
+MAX_BYTES = 1 << 30
 
-def landed(spark: SparkSession, folder: str, schema: StructType, max_files: int = 1) -> DataFrame:
+
+def landed(spark: SparkSession, folder: str, schema: StructType, max_bytes: int = MAX_BYTES) -> DataFrame:
     """A stream of the Parquet files landing in ``folder``, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(folder)
 
 
 def _run(stream: DataFrame, root: str, name: str, handler, until_done: bool = True,
@@ -63,13 +66,13 @@ def _dedup_batch(root: str):
 
 
 def stream_payload_dedup(spark: SparkSession, landing: str, root: str, schema: StructType,
-                         max_files: int = 1, until_done: bool = True, every: str | None = None):
+                         max_bytes: int = MAX_BYTES, until_done: bool = True, every: str | None = None):
     """Pass each fetch on once however often it is delivered.
 
     With ``until_done`` (the default) processes what has landed and returns the
     per-payload table; otherwise returns the running query (trigger ``every``, e.g. '5 minutes').
     """
-    query = _run(landed(spark, landing, schema, max_files), root, "payload_dedup", _dedup_batch(root), until_done, every)
+    query = _run(landed(spark, landing, schema, max_bytes), root, "payload_dedup", _dedup_batch(root), until_done, every)
     return payload_dedup_table(spark, root) if until_done else query
 
 
@@ -84,8 +87,7 @@ def payload_dedup_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 # History upkeep from observation rows or payloads.
-def _log_and_rebuild(spark: SparkSession, root: str, observations: DataFrame, batch_id: int,
-                     id_base: int) -> list[tuple]:
+def _log_and_rebuild(spark: SparkSession, root: str, observations: DataFrame, batch_id: int) -> list[tuple]:
     """Validate one batch, log its rows once, then rebuild the partitions it touched.
 
     Rows are written to ``rows/batch_id=<n>`` partitioned by (valid, scraped_date, source):
@@ -101,7 +103,7 @@ def _log_and_rebuild(spark: SparkSession, root: str, observations: DataFrame, ba
         seen.add((day, source))
         if valid:
             parts.add((day, source))
-    rebuild_partitions(spark, root, sorted(parts, key=str), batch_id, id_base)
+    rebuild_partitions(spark, root, sorted(parts, key=str))
     return sorted(seen, key=str)
 
 
@@ -134,10 +136,10 @@ def partition_folders(spark: SparkSession, folder: str) -> list[tuple]:
     return found
 
 
-def _observation_batch(root: str, id_base: int, after=None, record_seen: bool = False):
+def _observation_batch(root: str, after=None, record_seen: bool = False):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = _log_and_rebuild(spark, root, batch, batch_id, id_base)
+        seen = _log_and_rebuild(spark, root, batch, batch_id)
         if record_seen:
             spark.createDataFrame(seen, "scraped_date date, source string").write.mode("overwrite").parquet(
                 path(root, "seen_partitions", f"batch_id={batch_id}"))
@@ -147,20 +149,20 @@ def _observation_batch(root: str, id_base: int, after=None, record_seen: bool =
 
 
 def stream_observation_merge(spark: SparkSession, landing: str, root: str, base: DataFrame, schema: StructType,
-                             max_files: int = 1, after=None, name: str = "observation_merge",
+                             max_bytes: int = MAX_BYTES, after=None, name: str = "observation_merge",
                              record_seen: bool = False, until_done: bool = True, every: str | None = None):
     """Merge streamed observation rows into the history.
 
     With ``until_done`` returns the history once all landed rows are in; otherwise returns
     the running query.
     """
-    id_base = start_history(spark, root, base)
-    query = _run(landed(spark, landing, schema, max_files), root, name,
-                 _observation_batch(root, id_base, after, record_seen), until_done, every)
+    start_history(spark, root, base)
+    query = _run(landed(spark, landing, schema, max_bytes), root, name,
+                 _observation_batch(root, after, record_seen), until_done, every)
     return store.read_listings(spark, root) if until_done else query
 
 
-def _payload_batch(root: str, home: str, rival: str, id_base: int):
+def _payload_batch(root: str, home: str, rival: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         once = delivered_once(batch)
@@ -178,21 +180,21 @@ def _payload_batch(root: str, home: str, rival: str, id_base: int):
         products = normalize_documents(docs, home, rival)
         products.write.mode("overwrite").parquet(path(root, "products", f"batch_id={batch_id}"))
         logged = spark.read.schema(products.schema).parquet(path(root, "products", f"batch_id={batch_id}"))
-        _log_and_rebuild(spark, root, as_observations(logged), batch_id, id_base)
+        _log_and_rebuild(spark, root, as_observations(logged), batch_id)
     return handle
 
 
 def stream_feed_ingest(spark: SparkSession, landing: str, root: str, base: DataFrame, schema: StructType,
-                       home: str = "home", rival: str = "rival", max_files: int = 1, until_done: bool = True,
+                       home: str = "home", rival: str = "rival", max_bytes: int = MAX_BYTES, until_done: bool = True,
                        every: str | None = None):
     """Ingest payloads as they land (a payload id seen before is ignored).
 
     With ``until_done`` returns the history once all landed payloads are in; otherwise
     returns the running query.
     """
-    id_base = start_history(spark, root, base)
-    query = _run(landed(spark, landing, schema, max_files), root, "feed_ingest",
-                 _payload_batch(root, home, rival, id_base), until_done, every)
+    start_history(spark, root, base)
+    query = _run(landed(spark, landing, schema, max_bytes), root, "feed_ingest",
+                 _payload_batch(root, home, rival), until_done, every)
     return store.read_listings(spark, root) if until_done else query
 
 
@@ -206,9 +208,9 @@ def _refresh_kpis(spark: SparkSession, root: str, seen: list[tuple], batch_id: i
 
 
 def stream_daily_kpis(spark: SparkSession, landing: str, root: str, base: DataFrame, schema: StructType,
-                      max_files: int = 1) -> DataFrame:
+                      max_bytes: int = MAX_BYTES) -> DataFrame:
     """Per-day, per-source product counts and mean prices, current after every batch."""
-    stream_observation_merge(spark, landing, root, base, schema, max_files, after=_refresh_kpis, name="daily_kpis")
+    stream_observation_merge(spark, landing, root, base, schema, max_bytes, after=_refresh_kpis, name="daily_kpis")
     kpis = spark.read.parquet(path(root, "kpis"))
     return kpis.select("scraped_date", "source", "products", "mean_price", "mean_price_label")
 
@@ -232,18 +234,17 @@ def _refresh_alerts(spark: SparkSession, root: str, seen: list[tuple], batch_id:
     current = store.read_listings(spark, root).where(
         F.col("scraped_date").isin(wanted + [d.fromordinal(d.toordinal() - 1) for d in wanted]))
     days = spark.createDataFrame([(d,) for d in wanted], "scraped_date date")
-    alerts = stock_alerts(current, days).persist()
-    for d in wanted:
-        alerts.where(F.col("scraped_date") == F.lit(d)).drop("scraped_date").write.mode("overwrite").parquet(
-            path(root, "alerts", f"scraped_date={d.isoformat()}"))
-    alerts.unpersist()
+    # A null row for each day makes the write replace days that no longer have alerts, too.
+    alerts = stock_alerts(current, days).unionByName(days, allowMissingColumns=True)
+    (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scraped_date")
+     .parquet(path(root, "alerts")))
 
 
 def stream_stock_alerts(spark: SparkSession, landing: str, root: str, base: DataFrame, schema: StructType,
-                        max_files: int = 1) -> DataFrame:
+                        max_bytes: int = MAX_BYTES) -> DataFrame:
     """Products going out of stock after being available the day before, kept current per batch."""
-    stream_observation_merge(spark, landing, root, base, schema, max_files, after=_refresh_alerts,
+    stream_observation_merge(spark, landing, root, base, schema, max_bytes, after=_refresh_alerts,
                              name="stock_alerts", record_seen=True)
     alerts = spark.read.schema("source string, sku string, stock_status string, prev_status string, "
-                               "scraped_date date").parquet(path(root, "alerts"))
+                               "scraped_date date").parquet(path(root, "alerts")).where(F.col("sku").isNotNull())
     return alerts.select("source", "sku", "scraped_date", "stock_status", "prev_status")

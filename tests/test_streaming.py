@@ -21,7 +21,7 @@ def test_running_stream_equals_batch_merge(spark, data_dir, scratch):
         obs.where(F.to_date("landed_at") == day).coalesce(1).write.parquet(os.path.join(landing, f"day-{i:04d}"))
     work = os.path.join(scratch, "store")
     query = jobs.stream_observation_merge(spark, f"{landing}/day-*", work, tables.listings(spark, root), obs.schema,
-                                          max_files=2, until_done=False, every="1 second")
+                                          max_bytes=100_000, until_done=False, every="1 second")
     try:
         query.processAllAvailable()
     finally:
