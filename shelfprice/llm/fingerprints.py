@@ -74,8 +74,8 @@ def with_next(docs: DataFrame, key: str, columns: list[str], parts: int = 200) -
     """
     position = F.coalesce(-F.col(key).cast("double"), F.lit(float("inf")))
     placed = docs.withColumn("_at", position)
-    edges = sorted(set(docs.select(position.alias("_at")).where(f"_at < double('infinity')")
-                       .approxQuantile("_at", [i / parts for i in range(1, parts)], 0.1 / parts)))
+    quantiles = F.percentile_approx("_at", [i / parts for i in range(1, parts)] or [0.5], 10 * parts)
+    edges = sorted(set(placed.where(F.col(key).isNotNull()).agg(quantiles).first()[0] or []))
     split = Bucketizer(splits=[-float("inf"), *edges, float("inf")], inputCol="_at", outputCol="_part")
     placed = split.transform(placed) if edges else placed.withColumn("_part", F.lit(0.0))
     heads = sorted(tuple(r) for r in placed.select("_part", "_at").groupBy("_part").agg(F.min("_at")).collect())
