@@ -93,7 +93,7 @@ def _cluster(rows: np.ndarray, clusters: int, steps: int = 12) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                  per_language: int = 500, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
+                  per_language: int = 300, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
     """Learn centroids from a bounded sample of labelled texts.
 
     ``per_language`` bounds the sample; rows without a language or without letters teach
@@ -107,14 +107,15 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"k": b["k"].astype(str), "lang": b["lang"].astype(str),
-                                "counts": [ngram_counts(t).astype(np.float32) for t in b["t"]]})
+                                "counts": [ngram_counts(t).astype(np.float32).tobytes() for t in b["t"]]})
 
-    sample = rows.mapInPandas(count, "k string, lang string, counts array<float>").toPandas()
+    # As bytes, a sampled text takes 16 KB on its way to the driver.
+    sample = rows.mapInPandas(count, "k string, lang string, counts binary").toPandas()
     if sample.empty:
         return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros(1))
     sample = sample.sort_values(["lang", "k"])
-    counts = np.stack(sample["counts"]).astype(np.float64)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
+    counts = np.stack([np.frombuffer(c, np.float32) for c in sample.pop("counts")])
+    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     model = LanguageModel([], np.zeros((0, DIMENSIONS)), weights, np.zeros(1))
     rows_of, names = model.vectors(counts), sample["lang"].to_numpy()
     for name in sorted(set(names)):
