@@ -100,11 +100,19 @@ def test_sql_over_registered_tables(spark, data_dir):
 
 def test_read_landed_files(spark, scratch):
     from shelfprice.sources.payloads import read_payloads
-    # Made-up landed responses for the test.
-    folder = os.path.join(scratch, "landed", "source=home")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "p1.json"), "w") as fh:
-        fh.write('{"data": {"products": [\n{"sku": "A"},\n{"sku": "B"}]}}')
-    rows = read_payloads(spark, os.path.join(scratch, "landed")).collect()
-    assert [(r.payload_id, r.source, r.http_status) for r in rows] == [("p1", "home", 200)]
-    assert normalize_api_products(read_payloads(spark, os.path.join(scratch, "landed"))).count() == 2
+    # Made-up landed responses for the test; both files have the same name.
+    for i, day in enumerate(("2026-04-01 10:00:00.000001", "2026-04-02 11:30:00")):
+        folder = os.path.join(scratch, "landed", "source=home", "captured_at=" + day.replace(":", "%3A"), f"payload_id=a%2F{i}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "page1.json"), "w") as fh:
+            fh.write('{"data": {"products": [\n{"sku": "A"},\n{"sku": "B"}]}}')
+    landed = read_payloads(spark, os.path.join(scratch, "landed"))
+    got = sorted((r.payload_id, r.source, str(r.captured_at)) for r in landed.collect())
+    assert got == [("a/0", "home", "2026-04-01 10:00:00.000001"), ("a/1", "home", "2026-04-02 11:30:00")]
+    assert normalize_api_products(landed).count() == 4
+    loose = os.path.join(scratch, "loose")
+    for d in ("d1", "d2"):
+        os.makedirs(os.path.join(loose, d))
+        with open(os.path.join(loose, d, "page1.json"), "w") as fh:
+            fh.write("{}")
+    assert len({r.payload_id for r in read_payloads(spark, loose).collect()}) == 2

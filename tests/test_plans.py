@@ -9,6 +9,8 @@ import os
 import pytest
 
 from shelfprice import queries as q
+from shelfprice.operators.compare import latest_day
+from shelfprice.sources import tables
 
 PURE = [
     "source_snapshot", "price_lookup", "browse_listings", "on_sale", "out_of_stock", "available_dates", "source_kpis",
@@ -37,8 +39,7 @@ def test_no_cartesian_product_and_no_python(spark, data_dir, name):
     assert "CartesianProduct" not in text
     for python in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python not in text
-    if "BroadcastNestedLoopJoin" in text:
-        assert "Contains" in text  # only the size-checked brand dictionary is joined by containment
+    assert "BroadcastNestedLoopJoin" not in text
 
 
 def test_python_runs_only_for_the_model_client(spark, data_dir):
@@ -50,5 +51,5 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     text = plan(q.out_of_stock(spark, root))
     read = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "thumbnail_url" not in read and "stock_status" in read
-    text = plan(q.home_dearer_latest_day(spark, root))
+    text = plan(latest_day(tables.listings(spark, root)))
     assert "EqualTo(scraped_date,ScalarSubquery" in text
