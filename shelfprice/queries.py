@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.operators import approx as approx_ops
 from shelfprice.operators import attributes as attributes_ops
+from shelfprice.operators import basket as basket_ops
 from shelfprice.operators import clusters as cluster_ops
 from shelfprice.operators import compare as compare_ops
 from shelfprice.operators import conform as conform_ops
@@ -359,3 +360,11 @@ def run_sql(spark: SparkSession, root: str) -> DataFrame:
     """A parameterised SELECT over the stored tables: the listings behind each pricing analysis."""
     tables.register_tables(spark, root, ["price_listings", "insights"])
     return tables.run_sql(spark, REPORT_BACKING_SQL, {"insight_type": "pricing_analysis"})
+
+
+def assortment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return basket_ops.assortment_gaps(_l(spark, root), tables.brand_aliases(spark, root))
+
+
+def basket_trend(spark: SparkSession, root: str) -> DataFrame:
+    return basket_ops.basket_trend(tables.read_table(spark, root, "matched_prices"))

@@ -53,11 +53,6 @@ PRODUCT_COLUMNS = [
 # Observation rows: listing columns with double money, plus where the row came from.
 OBSERVATION_COLUMNS = LISTING_COLUMNS + ["payload_id", "pos"]
 
-PAYLOAD_COLUMNS = [
-    "payload_id", "source", "category_id", "page_no", "url", "captured_at", "landed_at",
-    "http_status", "content_type", "body",
-]
-
 INSIGHT_MATCHES = "product_matches"
 INSIGHT_MATCHES_RAW = "product_matches_raw"
 INSIGHT_ANALYSIS = "pricing_analysis"

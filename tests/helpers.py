@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["price_listings", "price_observations", "insights", "feed_payloads", "brand_aliases"]
+TABLES = ["price_listings", "price_observations", "insights", "feed_payloads", "brand_aliases", "matched_prices"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
