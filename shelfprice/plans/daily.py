@@ -71,8 +71,7 @@ def daily_match_compare_report(spark: SparkSession, listings: DataFrame, aliases
                          root, "daily_match_compare", run_id)
     # Name attributes serve both the matcher and the comparability flags of the report.
     attrs = product_attributes(listings, aliases).checkpoint()
-    pairs = matching.mutual_best(matching.candidate_pairs(attrs, home, rival)).select(
-        "scraped_date", "home_sku", "rival_sku")
+    pairs = matching.matched_pairs(attrs, home, rival).drop("distance")
     ordered = rank_within(pairs, ["scraped_date"], [F.col("home_sku"), F.col("rival_sku")], "_n")
     pairs = ordered.withColumn("pos", (F.col("_n") - 1).cast("long")).withColumn("product_name", F.lit(None)
                                                                                  .cast("string"))

@@ -74,8 +74,9 @@ def test_iterative_matching_laws(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     listings = tables.listings(spark, root)
     al = tables.brand_aliases(spark, root)
-    cands = candidate_pairs(product_attributes(listings, al))
-    rounds = iterative_matching(cands).collect()
+    attrs = product_attributes(listings, al).checkpoint()
+    cands = candidate_pairs(attrs)
+    rounds = iterative_matching(attrs).collect()
     keys = [(r.scraped_date, r.home_sku, r.rival_sku) for r in rounds]
     assert len({(d, h) for d, h, _ in keys}) == len(keys) == len({(d, r) for d, _, r in keys})
     first = {(r.scraped_date, r.home_sku, r.rival_sku) for r in rounds if r["round"] == 1}
@@ -85,3 +86,13 @@ def test_iterative_matching_laws(spark, data_dir):
     left = [c for c in cands.collect() if (c.scraped_date, c.home_sku) not in used_h
             and (c.scraped_date, c.rival_sku) not in used_r]
     assert left == []
+
+
+def test_many_identical_products_are_matched_in_one_round(spark):
+    rows = [("home", f"h{i:04}", "Sachai soda 330 ml") for i in range(1000)]
+    rows += [("rival", f"r{i:04}", "Sachai soda 330 ml") for i in range(990)]
+    rows += [("rival", "s1", "Sachai soda lime 330 ml"), ("home", "x", None)]
+    attrs = product_attributes(listing_rows(spark, rows), aliases(spark)).checkpoint()
+    got = {(r.home_sku, r.rival_sku, r["round"]) for r in iterative_matching(attrs).collect()}
+    assert got == {(f"h{i:04}", f"r{i:04}", 1) for i in range(990)} | {("h0990", "s1", 2)}
+    assert iterative_matching(attrs.where("source = 'home'")).collect() == []
