@@ -25,12 +25,19 @@ from shelfprice.sources import store
 
 MATCH_TIME = "19:00:00"
 REPORT_TIME = "19:01:00"
+RESTATED_TIME = "19:02:00"
 
 
 def stamp(day_col, time_of_day: str):
     return F.to_timestamp_ntz(F.concat(day_col.cast("string"), F.lit(" " + time_of_day)))
 
 
+def _report_of_each(days: DataFrame, reports: DataFrame) -> DataFrame:
+    """scraped_date and report of every given day; a day without matched products has a report saying so."""
+    nothing = F.format_string("Prices on %s\n\nNo matched products.", F.col("scraped_date").cast("string"))
+    return days.join(reports, "scraped_date", "left").select("scraped_date", F.coalesce("content", nothing).alias("content"))
+
+
 def analyze_pricing_run(spark: SparkSession, listings: DataFrame, root: str, aliases: DataFrame,
                         home: str = "home", rival: str = "rival", run_id: str | None = None) -> DataFrame:
     """Rank each ready day's matched pairs by gap and store one report per ready day.
@@ -87,14 +94,49 @@ def daily_match_compare_report(spark: SparkSession, listings: DataFrame, aliases
         F.lit(INSIGHT_MATCHES).alias("insight_type"), F.coalesce(content, F.lit("[]")).alias("content"),
         stamp(F.col("scraped_date"), MATCH_TIME).alias("created_at")))
     reports = report.pricing_report(comparison, listings, aliases, home=home, rival=rival, attrs=attrs)
-    nothing = F.format_string("Prices on %s\n\nNo matched products.", F.col("scraped_date").cast("string"))
-    store.append_insights(spark, root, days.join(reports, "scraped_date", "left").select(
+    store.append_insights(spark, root, _report_of_each(days, reports).select(
         store.insight_id("daily_match_compare", F.lit(INSIGHT_ANALYSIS), F.col("scraped_date")).alias("id"),
-        F.lit(INSIGHT_ANALYSIS).alias("insight_type"), F.coalesce("content", nothing).alias("content"),
+        F.lit(INSIGHT_ANALYSIS).alias("insight_type"), "content",
         stamp(F.col("scraped_date"), REPORT_TIME).alias("created_at")))
     return comparison.select(*cmp.DAILY_COLUMNS)
 
 
+def restate_comparisons(spark: SparkSession, before: DataFrame, touched: DataFrame, root: str, aliases: DataFrame,
+                        home: str = "home", rival: str = "rival") -> DataFrame:
+    """Matched pairs whose comparison changed since the history looked like ``before``.
+
+    ``touched`` names the days (scraped_date) that late rows reached; days that ``before``
+    lacks are new and not restated. Both comparisons use the match sets in force before.
+    Returns one row for each pair that only one comparison has or whose selling prices
+    differ. Every day with such a pair gets one corrected report. Its id depends on the
+    report's text, so a rerun adds none, and a later correction adds another.
+    """
+    store.ensure_tables(spark, root)
+    days = before.select("scraped_date").distinct().join(touched, "scraped_date", "left_semi").checkpoint()
+    now = store.read_listings(spark, root).join(days, "scraped_date", "left_semi")
+    pairs = ins.latest_match_set(store.read_insights(spark, root), before).join(days, "scraped_date", "left_semi").checkpoint()
+    corrected = cmp.compare_matched(pairs, now, home, rival).checkpoint()
+    earlier = cmp.compare_matched(pairs, before.join(days, "scraped_date", "left_semi"), home, rival)
+    key = ["scraped_date", "pos", "home_sku", "rival_sku"]
+
+    def prices(comparison: DataFrame, when: str) -> DataFrame:
+        return comparison.select(*key, F.col("home_final").alias(f"{when}_home"), F.col("rival_final").alias(f"{when}_rival"),
+                                 F.col("price_diff").alias(f"{when}_diff"), F.col("position").alias(f"{when}_position"))
+
+    same = F.col("old_home").eqNullSafe(F.col("new_home")) & F.col("old_rival").eqNullSafe(F.col("new_rival"))
+    one_sided = F.col("old_position").isNull() | F.col("new_position").isNull()
+    changed = prices(earlier, "old").join(prices(corrected, "new"), key, "full").where(~same | one_sided).select(
+        *key, *[f"{when}_{what}" for what in ("home", "rival", "diff", "position") for when in ("old", "new")]).checkpoint()
+
+    restated = changed.select("scraped_date").distinct()
+    reports = report.pricing_report(corrected.join(restated, "scraped_date", "left_semi"), now, aliases, home=home, rival=rival)
+    store.append_insights(spark, root, _report_of_each(restated, reports).select(
+        store.insight_id("restate_comparisons", F.lit(INSIGHT_ANALYSIS), F.col("scraped_date"), F.col("content")).alias("id"),
+        F.lit(INSIGHT_ANALYSIS).alias("insight_type"), "content",
+        stamp(F.col("scraped_date"), RESTATED_TIME).alias("created_at")))
+    return changed
+
+
 _LINE = re.compile(r"^- SKU:(?P<sku>.*?) \| (?P<name>.*) \| ฿")
 _VOLUME = re.compile(r"(?i)(\d+(?:\.\d+)?)\s*(มล|ml|ลิตร|l(?![a-z]))")
 _PACK = re.compile(r"(?i)(?:แพ็ค|pack|x)\s*(\d+)")

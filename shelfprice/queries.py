@@ -24,6 +24,7 @@ from shelfprice.operators import normalize as normalize_ops
 from shelfprice.operators import prompts as prompt_ops
 from shelfprice.operators import quality as quality_ops
 from shelfprice.operators import report as report_ops
+from shelfprice.operators import response as response_ops
 from shelfprice.operators import scoring as scoring_ops
 from shelfprice.plans import daily as daily_jobs
 from shelfprice.plans import ingest as ingest_jobs
@@ -368,3 +369,20 @@ def assortment_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_trend(spark: SparkSession, root: str) -> DataFrame:
     return basket_ops.basket_trend(tables.read_table(spark, root, "matched_prices"))
+
+
+def price_response(spark: SparkSession, root: str) -> DataFrame:
+    return response_ops.price_response(tables.read_table(spark, root, "matched_prices"))
+
+
+def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
+    return response_ops.promotion_lift(_l(spark, root))
+
+
+def restate_comparisons(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the observations into a seeded history, then restate the stored days that they touched."""
+    work = _seeded_store(spark, root, "restate_comparisons", with_insights=True)
+    observed = tables.observations(spark, root)
+    ingest_jobs.merge_observations(spark, observed, work)
+    return daily_jobs.restate_comparisons(spark, _l(spark, root), observed.select("scraped_date").distinct(), work,
+                                          tables.brand_aliases(spark, root))

@@ -118,9 +118,12 @@ def set_id_watermark(spark: SparkSession, root: str, value: int) -> None:
         .parquet(path(root, "_meta", "id_watermark"))
 
 
-def insight_id(job: str, insight_type, day) -> F.Column:
-    """A deterministic positive id for the insight that one job stores for a type and day."""
-    return F.abs(F.xxhash64(F.lit("shelfprice"), F.lit(job), insight_type, day.cast("string")))
+def insight_id(job: str, insight_type, day, *more) -> F.Column:
+    """A deterministic positive id for the insight that one job stores for a type and day.
+
+    A job that may store several for a day tells them apart by ``more`` columns.
+    """
+    return F.abs(F.xxhash64(F.lit("shelfprice"), F.lit(job), insight_type, day.cast("string"), *more))
 
 
 def append_insights(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:

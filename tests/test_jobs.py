@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shelfprice.operators import compare, insights
 from shelfprice.operators.conform import conform_listings, valid_rows
 from shelfprice.operators.insights import parse_matches
 from shelfprice.operators.matching import match_products
@@ -116,3 +117,28 @@ def test_read_landed_files(spark, scratch):
         with open(os.path.join(loose, d, "page1.json"), "w") as fh:
             fh.write("{}")
     assert len({r.payload_id for r in read_payloads(spark, loose).collect()}) == 2
+
+
+def test_restating_adds_one_report_per_changed_day_and_only_once(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    before, observed = tables.listings(spark, root), tables.observations(spark, root)
+    store.seed_listings(spark, scratch, before)
+    tables.insights(spark, root).write.mode("append").parquet(store.path(scratch, "insights"))
+    ingest.merge_observations(spark, observed, scratch)
+    days = observed.select("scraped_date").distinct()
+    stored = {r.id: r.content for r in store.read_insights(spark, scratch).collect()}
+    changed = daily.restate_comparisons(spark, before, days, scratch, tables.brand_aliases(spark, root)).collect()
+    after = {r.id: r.content for r in store.read_insights(spark, scratch).collect()}
+    assert changed and stored.items() <= after.items()
+    assert len(after) - len(stored) == len({r.scraped_date for r in changed})
+    again = daily.restate_comparisons(spark, before, days, scratch, tables.brand_aliases(spark, root)).collect()
+    assert sorted(map(str, again)) == sorted(map(str, changed))
+    assert store.read_insights(spark, scratch).count() == len(after)
+
+    # The same from two whole comparisons.
+    pairs = insights.latest_match_set(tables.insights(spark, root), before)
+    old, new = ({(r.scraped_date, r.pos): (r.home_final, r.rival_final) for r in compare.compare_matched(pairs, table).collect()}
+                for table in (before, store.read_listings(spark, scratch)))
+    held = {r[0] for r in before.select("scraped_date").distinct().collect()}
+    want = {k for k in old.keys() | new.keys() if k[0] in held and old.get(k) != new.get(k)}
+    assert {(r.scraped_date, r.pos) for r in changed} == want
