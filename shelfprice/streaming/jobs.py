@@ -19,7 +19,7 @@ from shelfprice.operators.listings import source_kpis
 from shelfprice.operators.normalize import as_observations, normalize_documents
 from shelfprice.functions.pricing import is_out_of_stock
 from shelfprice.sources import store
-from shelfprice.sources.payloads import delivered_once, payload_documents, rejected_from_documents
+from shelfprice.sources.payloads import delivered_once, payload_documents, payloads_of_files, rejected_from_documents
 from shelfprice.sources.store import PARTITIONS, partition_filter, path
 from shelfprice.streaming.history import read_log, rebuild_partitions, start_history
 
@@ -198,6 +198,23 @@ def stream_feed_ingest(spark: SparkSession, landing: str, root: str, base: DataF
     return store.read_listings(spark, root) if until_done else query
 
 
+def stream_landed_files(spark: SparkSession, folder: str, root: str, base: DataFrame | None = None,
+                        home: str = "home", rival: str = "rival", max_bytes: int = MAX_BYTES, until_done: bool = True,
+                        every: str | None = None):
+    """Watch the folder tree where raw responses and pages land, and keep the history current from the files.
+
+    Folders name each file's payload, source and capture time (see ``payloads_of_files``).
+    ``base`` is the history to start from, by default none. Files without usable products and
+    invalid product rows go to quarantine. With ``until_done`` returns the history once all
+    landed files are in; otherwise returns the running query.
+    """
+    start_history(spark, root, spark.createDataFrame([], store.LISTING_SCHEMA) if base is None else base)
+    files = spark.readStream.option("recursiveFileLookup", "true").option("maxBytesPerTrigger", max_bytes) \
+        .text(folder, wholetext=True)
+    query = _run(payloads_of_files(files), root, "landed_files", _payload_batch(root, home, rival), until_done, every)
+    return store.read_listings(spark, root) if until_done else query
+
+
 # Derived tables kept current per batch.
 def _refresh_kpis(spark: SparkSession, root: str, seen: list[tuple], batch_id: int) -> None:
     if not seen:
