@@ -4,7 +4,7 @@ A text becomes a vector of hashed character n-grams: damped counts times inverse
 frequency, scaled to length one. Each language has several centroids, found by spherical
 k-means, so that different kinds of text in one language do not blur into one average.
 A text gets the language of the centroid with the largest cosine. It is rejected if that
-cosine is far below what training texts of similar length reach.
+cosine is below what nearly all texts of similar length reach on centroids learned without them.
 """
 
 from __future__ import annotations
@@ -92,14 +92,38 @@ def _cluster(rows: np.ndarray, clusters: int, steps: int = 12) -> np.ndarray:
     return centres
 
 
+def _least_cosines(rows: np.ndarray, names: np.ndarray, sizes: np.ndarray, clusters: int, share: float,
+                   folds: int = 3, texts: int = 100) -> np.ndarray:
+    """For each size class, the cosine that all but ``share`` of the texts of about this size reach.
+
+    Each text meets centroids of its own language that were learned without it. At least
+    ``texts`` texts speak for a size class, so that a single odd one does not decide.
+    """
+    reached = np.full(len(rows), np.nan)
+    for name in set(names):
+        own = np.flatnonzero(names == name)
+        for fold in range(min(folds, len(own)) if len(own) > 1 else 0):
+            held = np.arange(len(own)) % folds == fold
+            reached[own[held]] = (rows[own[held]] @ _cluster(rows[own[~held]], clusters).T).max(axis=1)
+    reached, sizes = reached[~np.isnan(reached)], sizes[~np.isnan(reached)]
+    if not len(reached):
+        return np.zeros(1)
+    least = []
+    for size in range(sizes.max() + 1):
+        away = np.abs(sizes - size)
+        near = away <= np.sort(away)[min(texts, len(away)) - 1]
+        least.append(np.quantile(reached[near], share))
+    return np.array(least)
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                  per_language: int = 300, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
+                  per_language: int = 300, clusters: int = 4, slack: float = 0.7) -> LanguageModel:
     """Learn centroids from a bounded sample of labelled texts.
 
     ``per_language`` bounds the sample; rows without a language or without letters teach
-    nothing. n-grams are counted on the executors. ``slack`` times the least cosine of the
-    sample's texts of a size class is the limit of rejection. If no row is labelled, the
-    model knows no language: every text is ``und``, and only texts without letters are rejected.
+    nothing. n-grams are counted on the executors. The limit of rejection is ``slack`` times
+    the cosine that 99% of the sample's texts of similar size reach when they are held out.
+    If no row is labelled, the model knows no language: every text is ``und``, and only texts without letters are rejected.
     """
     rows = bounded_sample(labelled.select(F.col(key).alias("k"), F.col(lang).alias("lang"), F.col(text).alias("t")),
                           "k", "lang", per_language).where(F.col("t").rlike(r"\p{L}"))
@@ -122,10 +146,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
         centres = _cluster(rows_of[names == name], clusters)
         model.languages += [name] * len(centres)
         model.centroids = np.vstack([model.centroids, centres])
-    top, sizes = (rows_of @ model.centroids.T).max(axis=1), _size_class(counts)
-    lows = [top[sizes == s].min() if (sizes == s).any() else np.nan for s in range(sizes.max() + 1)]
-    # A longer text is never judged more mildly than a shorter one would suggest.
-    model.least = slack * pd.Series(lows).bfill().to_numpy()
+    model.least = slack * _least_cosines(rows_of, names, _size_class(counts), clusters, 0.01)
     return model
 
 

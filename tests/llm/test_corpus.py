@@ -220,6 +220,24 @@ def test_languages_on_held_out_texts(spark, docs, empty):
     assert {r[0] for r in docs.select(languages.language_of(nothing, F.col("text"))["lang"]).collect()} == {"und"}
 
 
+def test_texts_in_a_language_left_out_are_rejected(spark):
+    # Invented languages of different syllables in one alphabet; one text to learn from mixes them all.
+    syllables = [a + b for a in "bdfgklmnprstvz" for b in "aeiou"]
+    random.Random(1).shuffle(syllables)
+    sounds = {lang: syllables[i * 17:i * 17 + 17] for i, lang in enumerate(("aa", "bb", "cc", "dd"))}
+
+    def say(lang, seed, mixed=False):
+        rng = random.Random(f"{lang}{seed}")
+        return " ".join("".join(rng.choices(syllables if mixed else sounds[lang], k=3)) for _ in range(150))
+
+    for out in ("aa", "dd"):
+        train = [(i, lang, say(lang, i, (i, lang) == (0, "bb"))) for i in range(60) for lang in sounds if lang != out]
+        model = languages.fit_languages(spark.createDataFrame(train, "doc_id long, lang string, text string"))
+        tests = spark.createDataFrame([(lang, say(lang, 1000 + i)) for i in range(20) for lang in sounds], "lang string, text string")
+        got = tests.select("lang", languages.language_of(model, F.col("text"))["rejected"].alias("rejected")).collect()
+        assert all(r.rejected == (r.lang == out) for r in got), out
+
+
 def test_quality_on_held_out_texts(spark, docs, empty):
     noisy = lambda seed: " ".join(w + "###" for w in prose(seed, 30).split())
     rows = spark.createDataFrame([(i, noisy(i) if i % 3 == 0 else prose(i, 30)) for i in range(600)], "doc_id long, text string")
