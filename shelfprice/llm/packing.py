@@ -49,26 +49,36 @@ def completions(room: int, stock: np.ndarray, tries: int) -> list[tuple[int, ...
     lengths = [int(x) for x in np.flatnonzero(stock[:room + 1])]
     found: list[tuple[int, ...]] = []
     waste = room + 1
-
-    def grow(left: int, upto: int, chosen: tuple[int, ...]) -> None:
-        nonlocal waste, tries
-        tries -= 1
-        full = True
-        for at in range(bisect_right(lengths, min(left, upto)) - 1, -1, -1):
+    chosen: list[int] = []
+    taken = dict.fromkeys(lengths, 0)
+    # The next length to try as first piece, second piece and so on. A sequence may hold thousands of pieces.
+    following = [len(lengths) - 1]
+    left, full = room, True
+    tries -= 1
+    while True:
+        at = following.pop()
+        while at >= 0 and taken[lengths[at]] == stock[lengths[at]]:
+            at -= 1
+        if at >= 0:
             size = lengths[at]
-            if chosen.count(size) == stock[size]:
-                continue
-            full = False
-            grow(left - size, size, (*chosen, size))
-            if tries <= 0 or waste == 0:
-                return
+            chosen.append(size)
+            taken[size] += 1
+            left -= size
+            following += [at - 1, bisect_right(lengths, min(left, size)) - 1]
+            full = True
+            tries -= 1
+            continue
         if full and left < waste and not any(
-                stock[longer] > chosen.count(longer) for size in set(chosen)
+                stock[longer] > taken[longer] for size in set(chosen)
                 for longer in lengths[bisect_right(lengths, size):bisect_right(lengths, size + left)]):
             waste = left
-            found.append(chosen)
-
-    grow(room, room, ())
+            found.append(tuple(chosen))
+        if not chosen or tries <= 0 or waste == 0:
+            break
+        size = chosen.pop()
+        taken[size] -= 1
+        left += size
+        full = False
     return found[::-1] or [()]
 
 

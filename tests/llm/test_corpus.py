@@ -150,6 +150,14 @@ def test_packing_is_gapless_and_close_to_the_bound():
     assert packing.fill_sequences(np.zeros(101, int), 100) == []
 
 
+def test_packing_many_pieces_of_one_token():
+    counts = np.zeros(2049, int)
+    counts[[1, 700, 2048]] = 50_000, 10, 5
+    plan = packing.fill_sequences(counts, 2048)
+    assert (sum(n * np.bincount(p, minlength=2049) for p, n in plan) == counts).all() and all(sum(p) <= 2048 for p, _ in plan)
+    assert sum(n for _, n in plan) == -(-int(np.arange(2049) @ counts) // 2048)
+
+
 def test_packed_pieces_round_trip(docs, empty):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ.get("TOKENIZER_DIR")
