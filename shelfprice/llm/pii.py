@@ -26,8 +26,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Other things that look like an identifier: a token with at least four digits.
+# Other things that may be an identifier: a token with a digit, and groups of digits that go on from it.
 _TOKEN = re.compile(r"(?<![\w@.+-])[\w@.+-]*[0-9][\w@.+-]*")
+_GROUPS = re.compile(r"(?:(?<=[0-9])[ ()-]{1,4}+[0-9]++(?:[.-][0-9]++)*+(?![\w@+]))*+")
 _WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT = 48
 
@@ -77,19 +78,32 @@ def _pattern(text: str, start: int) -> str | None:
     return " ".join(words).lower() if len(words) == 2 else None
 
 
+def _whole_number(text: str, start: int, end: int, limit: int) -> tuple[int, int]:
+    """Extend a token by the groups of digits after it, up to ``limit``, and by brackets that would stay half open."""
+    end = _GROUPS.match(text, end, limit).end()
+    depth = text.count("(", start, end) - text.count(")", start, end)
+    if depth < 0 and text[start - 1:start] == "(":
+        start -= 1
+    elif depth > 0 and text[end:end + 1] == ")":
+        end += 1
+    return start, end
+
+
 def mentions(text: str) -> list[dict]:
-    """All fixed spans, and other identifier-like tokens (kind -1), with the pattern before each."""
+    """All fixed spans, and other tokens and numbers with a digit (kind -1), with the pattern before each."""
     spans = fixed_spans(text)
     found = [{"start": a, "end": b, "kind": k, "pattern": _pattern(text, a), "value": text[a:b].lower()[:256]}
              for a, b, k in spans]
-    at = 0
-    for m in _TOKEN.finditer(text):
-        while at < len(spans) and spans[at][1] <= m.start():
+    at = done = 0
+    while m := _TOKEN.search(text, done):
+        start, done = m.span()
+        while at < len(spans) and spans[at][1] <= start:
             at += 1
-        taken = any(a < m.end() and b > m.start() for a, b, _ in spans[max(0, at - 2):at + 4])
-        if not taken and sum(c.isdigit() for c in m[0]) >= 4 and (before := _pattern(text, m.start())):
-            found.append({"start": m.start(), "end": m.end(), "kind": -1, "pattern": before,
-                          "value": m[0].lower()[:256]})
+        if any(a < done and b > start for a, b, _ in spans[max(0, at - 2):at + 4]):
+            continue
+        start, done = _whole_number(text, start, done, min((a for a, _, _ in spans[at:at + 4] if a >= done), default=len(text)))
+        if before := _pattern(text, start):
+            found.append({"start": start, "end": done, "kind": -1, "pattern": before, "value": text[start:done].lower()[:256]})
     return found
 
 

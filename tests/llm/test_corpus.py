@@ -228,6 +228,17 @@ def test_languages_on_held_out_texts(spark, docs, empty):
     assert {r[0] for r in docs.select(languages.language_of(nothing, F.col("text"))["lang"]).collect()} == {"und"}
 
 
+def test_learned_identifiers_are_replaced_whole(spark):
+    # Invented members and phone numbers.
+    rows = [(i, f"{prose(i, 5)} member phone +1 555 010 {1000 + i} {prose(i + 50, 5)}") for i in range(40)]
+    forms = ["555 010 2233", "(555) 010-2233", "(555)010-2233", "555 (010) 2233", "555-010 (2233)", "911", "5550102233"]
+    rows += [(100 + i, f"call member phone {form} today") for i, form in enumerate(forms)]
+    rows += [(200, "call member phone (555 010 2233) or 10.0.0.1"), (201, "call member phone 555 010 10.0.0.1 today"), (202, "order number 555 010 2233 shipped")]
+    clean = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {clean[100 + i] for i in range(len(forms))} == {"call member phone [phone] today"}
+    assert clean[200] == "call member phone ([phone]) or [ip]" and clean[201] == "call member phone [phone] [ip] today" and clean[202] == rows[-1][1]
+
+
 def test_texts_in_a_language_left_out_are_rejected(spark):
     # Invented languages of different syllables in one alphabet; one text to learn from mixes them all.
     syllables = [a + b for a in "bdfgklmnprstvz" for b in "aeiou"]
