@@ -8,6 +8,9 @@ and that alignment is then compared word by word. All of it is SQL.
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from shelfprice.llm.words import gram_hashes, let, word_hashes
 
 # Word positions that count. Three replaced words among fifteen leave a window that matches one of the masks.
 MASKS = ((0, 1, 6, 7, 8), (0, 1, 3, 7, 8))
+# Passages of fewer words have masks of their own length.
+SHORT = 13
 
 
 def _seeds(hashes):
@@ -30,6 +35,23 @@ def _seed_rows(words: DataFrame, *keep: str) -> DataFrame:
         .select(*keep, F.col("col").alias("seed"), (F.col("pos") % F.col("_windows")).alias("at"))
 
 
+def _short_seed_rows(words: DataFrame, width: int, threshold: float, outside: bool, *keep: str) -> DataFrame:
+    """Like ``_seed_rows``, for passages of ``width`` words; with ``outside``, they may reach over the text's ends.
+
+    The words of a passage are dealt into two groups more than there may be replaced words.
+    At least two groups are then intact, and each pair of groups is a mask.
+    """
+    replaced = width - ceil(threshold * width - 1e-9)
+    masks = [[k for k in range(width) if k % (replaced + 2) in pair] for pair in combinations(range(replaced + 2), 2)]
+    over = replaced if outside else 0
+    last = F.size("words") - width + over
+    hashes = lambda i: F.array(*[F.xxhash64(*[F.get("words", i + k) for k in mask], F.lit(width), F.lit(number))
+                                 for number, mask in enumerate(masks)])
+    places = F.transform(F.sequence(F.lit(-over), last), lambda i: F.struct(i.alias("at"), hashes(i).alias("seeds")))
+    return words.where(last >= -over).select(*keep, F.explode(places).alias("place")) \
+        .select(*keep, F.explode("place.seeds").alias("seed"), F.col("place.at").alias("at"))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str, item_text: str, window: int,
            threshold: float) -> DataFrame:
     """row_key, key, item, first_word, matched and similarity of each document's best match with each item."""
@@ -37,8 +59,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str
                    .where(F.size("words") > 0).distinct())
     named = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text)).alias("row_key"), F.col(text).alias("text"))
     words = named.select("row_key", word_hashes(F.col("text")).alias("words"))
-    item_seeds = stored(_seed_rows(items, "item").withColumnRenamed("at", "item_at"))
-    hits = _seed_rows(words, "row_key").join(small_side(item_seeds), "seed")
+    passage = F.least(F.size("words"), F.lit(window))
+    item_seeds, seeds = _seed_rows(items.where(passage >= SHORT), "item"), _seed_rows(words, "row_key")
+    for width, in items.select(passage).where(passage < SHORT).distinct().collect():
+        item_seeds = item_seeds.unionByName(_short_seed_rows(items.where(passage == width), width, threshold, False, "item"))
+        seeds = seeds.unionByName(_short_seed_rows(words, width, threshold, True, "row_key"))
+    item_seeds = stored(item_seeds.withColumnRenamed("at", "item_at"))
+    hits = seeds.join(small_side(item_seeds), "seed")
     lines = stored(hits.select("row_key", "item", (F.col("at") - F.col("item_at")).alias("first_word")).distinct())
 
     aligned = lines.join(small_side(items.withColumnRenamed("words", "item_words")), "item")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -96,6 +97,22 @@ def test_leaks_are_found_with_replaced_words(spark, docs, empty):
     assert decontaminate.contaminated(empty, bench).count() == 0 == decontaminate.contaminated(table, bench.where("false")).count()
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    items = {n: " ".join(f"w{n}x{k}" for k in range(n)) for n in range(1, 15)}
+    rows, want = [], set()
+    for n, text in items.items():
+        for gone in itertools.chain.from_iterable(itertools.combinations(range(n), r) for r in range(4)):
+            words = ["other" if k in gone else w for k, w in enumerate(text.split())]
+            rows.append((len(rows), f"{prose(n, 20)} {' '.join(words)} {prose(n + 50, 20)}"))
+            want |= {(len(rows) - 1, n, 20)} if n - len(gone) >= 0.8 * n else set()
+    # An item may begin before the document or go on after it.
+    rows += [(9000, " ".join(items[10].split()[2:]) + " " + prose(1, 20)), (9001, prose(1, 20) + " " + " ".join(items[10].split()[:8]))]
+    want |= {(9000, 10, -2), (9001, 10, 20)}
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == want
+
+
 def test_fingerprints_estimate_and_merge(spark, docs, empty):
     text = F.col("text")
     rows = docs.select("text", fingerprints.fingerprint(text).alias("p")).collect()
