@@ -1,7 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-A scan for long tokens finds keys and passwords, but also checksums, identifiers, paths
-and compound words. Each candidate is described by its length, the transitions between its
+A scan for long tokens, and for whatever follows a word such as "password", finds keys and
+passwords, but also checksums, identifiers, paths and plain words. Each candidate is described by its length, the transitions between its
 characters, how much of it consists of words the text itself uses, whether it is part of a
 path, and the words beside it. A forest trained on labelled findings tells them apart.
 """
@@ -25,6 +25,9 @@ _NEAR = 40
 # Words beside a candidate that speak for a secret, and for something public.
 _SECRET = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "credential", "auth", "bearer", "private")
 _PUBLIC = ("commit", "checksum", "digest", "hash", "revision", "example", "sample", "test", "uuid", "version", "build")
+# What a secret word names, of any length and with any symbols: "pwd: x", "password is x", "the key x".
+_NAMED = re.compile(rf"(?i:{'|'.join(_SECRET)})(?i:s?)(?![A-Za-z])[\"'`]?\s{{0,3}}(?:[:=]=?>?|(?i:is|was)\s)?\s{{0,3}}[\"'`]?"
+                    r"([^\s\"'`,;:=()<>{}\[\]][^\s\"'`,;()<>{}\[\]]*)")
 FEATURES = ("length", "case_changes", "digit_changes", "symbols", "entropy", "hex", "digits", "dictionary", "slashes", "in_path",
             "quoted", "assigned", "secret_word_before", "public_word_before", "public_word_after")
 
@@ -57,8 +60,17 @@ def describe(text: str, start: int, end: int, words: set[str]) -> list[float]:
 
 
 def candidates(text: str) -> list[tuple[int, int, list[float]]]:
-    """(start, end, features) of every token that might be a secret: twelve characters or more with a digit."""
+    """(start, end, features) of every token that might be a secret.
+
+    These are tokens of twelve characters or more with a digit, and all that a secret word names.
+    """
     spans = [m.span() for m in _CANDIDATE.finditer(text) if any(c.isdigit() for c in m[0])]
+    named = [m.span(1) for m in _NAMED.finditer(text)]
+    # Of two that overlap, the one that begins first stays, or the longer one.
+    spans, both = [], sorted({*spans, *named}, key=lambda s: (s[0], -s[1]))
+    for span in both:
+        if not spans or span[0] >= spans[-1][1]:
+            spans.append(span)
     if not spans:
         return []
     words = Counter(w.lower() for w in _PIECE.findall(text))

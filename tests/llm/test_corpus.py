@@ -298,6 +298,21 @@ def test_secrets_without_false_positives(spark, docs, empty):
     assert secrets.secrets(docs, model).count() == 0 == secrets.secrets(empty, model).count()
 
 
+def test_short_and_digit_free_secrets_reach_the_forest(spark):
+    # Invented passwords, and plain words in their place.
+    def password(i, n, letters="abcdefghjkmnpqrstuvwxyzABCDEFGHJKMNPQRSTUVWXYZ"):
+        return "".join(random.Random(f"{i} {n}").choices(letters, k=n))
+
+    true = [(1, f'{prose(i, 6)} password = "{password(i, 8 + i % 9)}" {prose(i + 1, 6)}') for i in range(200)]
+    false = [(0, f"{prose(i, 6)} password {prose(i + 2, 1)} {prose(i + 2, 6)}") for i in range(200)]
+    model = secrets.fit_findings(spark.createDataFrame(true + false, "label int, text string"), trees=20)
+    values = [password(999, 8), password(999, 16), password(998, 6) + "7!" + password(997, 3)]
+    rows = [(i, f'now password = "{v}" end') for i, v in enumerate(values)] + [(9, f"{prose(5, 9)} password {prose(5, 3)}")]
+    found = secrets.secrets(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id, r.start, r.end) for r in found) == [(i, 16, 16 + len(v)) for i, v in enumerate(values)]
+    assert [t[:2] for t in secrets.candidates("pwd=hunter2 and monkeys")] == [(4, 11)]
+
+
 def test_url_rules_match_a_plain_reading(spark):
     places = [("allow", "com/"), ("block", "shop.com/a/"), ("allow", "www.shop.com/a/b"), ("block", "net/")]
     hosts, paths = ["shop.com", "WWW.shop.COM", "myshop.com", "x.net", "net", "com", "play-casino.org", ""], ["", "/", "/a/", "/a/bc?x=/a/", "/A/", "#/a/", "/a"]
