@@ -127,7 +127,7 @@ def _classes(docs: DataFrame, key: str, text: str, size: int, threshold: float,
     near = bands.join(heads, "band").where("same <> head").select(F.col("same").alias("src"), F.col("head").alias("dst"))
     areas = connected_components(near.distinct()).select(F.col("node").alias("same"), F.col("label").alias("area"))
 
-    first = rows.where("grams > 0").groupBy("same").agg(F.min("key").alias("key"), F.max("grams").alias("grams"))
+    first = rows.where("grams > 0").groupBy("same").agg(F.min("row_key").alias("row_key"), F.max("grams").alias("grams"))
     members = stored(areas.join(first, "same"))
     blocks = members.groupBy("area").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / _BLOCK_TEXTS), F.ceil(F.sum("grams") / _BLOCK_SHINGLES)).cast("int").alias("blocks"))
@@ -142,7 +142,7 @@ def _classes(docs: DataFrame, key: str, text: str, size: int, threshold: float,
                 yield batch.iloc[part].drop(columns="text").assign(
                     grams=[shingles(words[a:b], size).tobytes() for a, b in zip(at[:-1], at[1:])])
 
-    sets = named.join(small_side(members.select("same", "key", "area", "block", "blocks")), ["same", "key"]) \
+    sets = named.join(small_side(members.select("same", "row_key", "area", "block", "blocks")), ["same", "row_key"]) \
         .select("same", "area", "block", "blocks", "text") \
         .mapInPandas(expand, "same long, area long, block int, blocks int, grams binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

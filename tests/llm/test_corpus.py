@@ -80,6 +80,13 @@ def test_large_neighbourhoods_in_blocks_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.links for r in found} == want and {r.class_id for r in found} == {0}
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    text = prose(21, 120)
+    table = spark.createDataFrame([(1, text), (None, text + " more"), (2, prose(22, 90))], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id, r.links) for r in similar.similar_documents(table).collect()} == {(1, None, 1), (None, None, 1), (2, 2, 0)}
+    assert {r.doc_id for r in similar.one_per_class(table).collect()} == {None, 2}
+
+
 def test_leaks_are_found_with_replaced_words(spark, docs, empty):
     items = [(i, prose(100 + i, 15 + i)) for i in range(20)]
     bench = spark.createDataFrame([*items, (90, None), (91, ""), (92, "two words")], "item_id long, text string")
