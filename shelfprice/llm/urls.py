@@ -7,6 +7,7 @@ filed under its own words, and only these run their expressions.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ def place_rule(verdict: str, place: str) -> Rule:
     """A rule for a host, its subdomains and all paths that begin as given: ``example.com/en/``."""
     host, slash, path = place.partition("/")
     # A path may go on in the middle of its last word, so only the host's words are certain.
-    words = tuple(w for w in host.lower().split(".") if w)
+    words = tuple(w for w in re.split(_SPLIT, host.lower()) if w)
     quoted = host.lower().replace(".", r"\.")
     return Rule(place, verdict, rf"^(?:[^ ]*\.)?{quoted} \Q{slash}{path}\E", words, 1000 + len(place), True)
 

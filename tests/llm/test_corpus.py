@@ -320,6 +320,12 @@ def test_short_and_digit_free_secrets_reach_the_forest(spark):
     assert [t[:2] for t in secrets.candidates("pwd=hunter2 and monkeys")] == [(4, 11)]
 
 
+def test_place_rules_for_hosts_with_dashes(spark):
+    pages = spark.createDataFrame([(1, "http://www.my-site.com/a"), (2, "http://site.com/my"), (3, "http://my-site.com/")], "page_id long, url string")
+    got = urls.judge_urls(pages, (urls.place_rule("block", "my-site.com/"),)).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_url_rules_match_a_plain_reading(spark):
     places = [("allow", "com/"), ("block", "shop.com/a/"), ("allow", "www.shop.com/a/b"), ("block", "net/")]
     hosts, paths = ["shop.com", "WWW.shop.COM", "myshop.com", "x.net", "net", "com", "play-casino.org", ""], ["", "/", "/a/", "/a/bc?x=/a/", "/A/", "#/a/", "/a"]
