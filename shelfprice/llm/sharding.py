@@ -36,13 +36,14 @@ def running_totals(rows: DataFrame, order: list[str], size: str, parts: int | No
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, key: str = "doc_id", text: str = "text",
-                    whole_below: float = 0.5) -> DataFrame:
+                    whole_below: float = 0.05) -> DataFrame:
     """Assign each row to a shard: key, size, text_crc32, shard and slot.
 
     ``size`` is the text's length in UTF-8 bytes plus one; a null text has size one. Shards
     are numbered from 0 and nearly equal in size; slots count from 0 in each. A group of
     equal texts stays in one shard unless it is larger than the share ``whole_below`` of a
-    shard; a larger one is cut like other rows. An empty table gives no rows.
+    shard; a larger one is cut like other rows. A shard's size is off by at most that share,
+    and by one row at each end. An empty table gives no rows.
     """
     raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = docs.select(F.col(key).alias("key"), (F.octet_length(raw) + 1).cast("long").alias("size"),

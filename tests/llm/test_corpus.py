@@ -163,6 +163,12 @@ def test_shards_are_contiguous_and_balanced(spark, docs, empty):
     assert sharding.shard_documents(docs, 3).count() == docs.count() and sharding.shard_documents(empty, 3).count() == 0
 
 
+def test_large_groups_of_copies_do_not_unbalance_shards(spark):
+    table = spark.createDataFrame([(i, prose(i % 9, 30)) for i in range(900)], "doc_id long, text string")
+    sizes = [r.size for r in sharding.shard_documents(table, 4).groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.1 * min(sizes)
+
+
 def test_packing_is_gapless_and_close_to_the_bound():
     rng = np.random.default_rng(3)
     for case in range(20):
