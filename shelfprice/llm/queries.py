@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm import (decontaminate, fingerprints, languages, packing, pii, quality, sharding, similar,
+from shelfprice.llm import (best_fit, decontaminate, fingerprints, languages, packing, pii, quality, sharding, similar,
                             urls)
 from shelfprice.llm.common import documents, remainder_of
 
@@ -104,3 +104,12 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.shard_documents(documents(spark, root), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def best_fit_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document goes when the corpus is packed, best fit first, into sequences of 4096 tokens.
+
+    The vocabulary is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    words = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return best_fit.pack_best_fit(best_fit.encoded_pieces(documents(spark, root), words))
