@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm import (best_fit, decontaminate, fingerprints, languages, packing, pii, quality, sharding, similar,
+from shelfprice.llm import (best_fit, decontaminate, fingerprints, languages, lexical, packing, pii, quality, sharding, similar,
                             urls)
 from shelfprice.llm.common import documents, remainder_of
 
@@ -113,3 +113,8 @@ def best_fit_documents(spark: SparkSession, root: str) -> DataFrame:
     """
     words = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return best_fit.pack_best_fit(best_fit.encoded_pieces(documents(spark, root), words))
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    return lexical.best_documents(documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"))
