@@ -61,7 +61,7 @@ def test_best_documents_against_all_scores(spark, monkeypatch):
 def test_few_branches_are_visited(monkeypatch):
     """A query for rare terms looks at a small part of a large tree."""
     rng = np.random.default_rng(3)
-    vectors = [np.unique(np.minimum(2999, 3000 - rng.zipf(1.3, 20))).clip(0) for _ in range(5000)]
+    vectors = [np.unique(2999 - rng.zipf(1.3, 20) % 3000) for _ in range(5000)]
     ends = np.append(0, np.cumsum([len(v) for v in vectors]))
     tree = lexical.DocumentTree(ends, np.concatenate(vectors), np.ones(ends[-1], np.int64), np.full(5000, 100))
     assert len(tree.branches) > 1000
