@@ -8,7 +8,7 @@ against a dictionary of aliases (longest alias wins) rather than by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Thai digits ๐-๙ and their ASCII equivalents.
@@ -23,24 +23,44 @@ PACK_PATTERN = r"(?i)(?:แพ็ค|pack|x)\s*(\d+)"
 # Words removed from the descriptor besides brand, volume and pack expressions.
 DESCRIPTOR_NOISE = r"[()\[\].,/]|ขนาด|ตรา"
 
-# Aliases and names meet on at most this many leading characters of the alias.
-ALIAS_KEY = 8
+# Aliases are filed under this many of their characters.
+FILED_CHARS = 3
+
+
+def filed_aliases(aliases: DataFrame, size: int = FILED_CHARS) -> DataFrame:
+    """Each lower-cased alias once, filed under the piece of ``size`` characters that fewest aliases contain.
+
+    Shorter aliases are filed whole. Equally rare pieces: the first in text order.
+    """
+    known = aliases.select(F.lower("alias").alias("_alias"), "brand").where("_alias <> ''").groupBy("_alias").agg(F.min("brand").alias("brand"))
+    pieces = known.select("_alias", "brand", F.explode(F.array_distinct(pieces_of(F.col("_alias"), size))).alias("_piece"))
+    common = pieces.groupBy("_piece").agg(F.count(F.lit(1)).alias("_aliases"))
+    return pieces.join(common, "_piece").groupBy("_alias", "brand") \
+        .agg(F.min(F.struct("_aliases", "_piece"))["_piece"].alias("_piece"))
+
+
+def pieces_of(text: Column, size: int) -> Column:
+    """All pieces of ``size`` characters in a row; a shorter text is one piece."""
+    last = F.greatest(F.char_length(text) - size + 1, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(text, i, F.lit(size)))
 
 
 def brand_of_names(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each distinct name, the brand of the longest alias it contains (ties: smaller brand).
 
     Latin aliases compare ignoring case (both sides are lower-cased; Thai has no case).
-    Each name offers its short substrings, an alias offers its first characters, and only
-    names and aliases that agree there are compared in full. So the dictionary may have
-    any size, and a name meets only the few aliases that might be in it.
+    Names look up their pieces in an index of aliases (:func:`filed_aliases`) and compare in
+    full only with what they find, so the dictionary may have any size.
     """
-    dictionary = aliases.select(F.lower("alias").alias("_alias"), "brand").withColumn("_key", F.left("_alias", F.lit(ALIAS_KEY)))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("_lower"), F.lit(1)))
-    keys = F.flatten(F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(1), F.lit(ALIAS_KEY)), lambda n: F.substring(F.col("_lower"), i, n))))
-    lowered = names.withColumn("_lower", F.lower(F.col("name"))).withColumn("_key", F.explode(F.array_distinct(keys)))
-    hits = lowered.join(dictionary, "_key").where(F.col("_lower").contains(F.col("_alias")))
+    filed = filed_aliases(aliases)
+    lowered = names.withColumn("_lower", F.lower("name"))
+    hits = None
+    # Aliases too short for a whole piece need names cut as short. Without such aliases these steps are skipped at run time.
+    for size in range(FILED_CHARS, 0, -1):
+        some = filed.where(F.char_length("_piece") == size)
+        found = lowered.withColumn("_piece", F.explode(pieces_of(F.col("_lower"), size))).join(some, "_piece") \
+            .where(F.col("_lower").contains(F.col("_alias"))).select("name", "brand", "_alias")
+        hits = found if hits is None else hits.unionByName(found)
     order = F.struct((-F.length("_alias")).alias("l"), F.col("brand").alias("b"), F.col("_alias").alias("a"))
     best = F.min_by(F.struct("brand", "_alias"), order)
     return hits.groupBy("name").agg(best.alias("_best")).select(

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shelfprice.operators.attributes import brand_of_names
 from shelfprice.operators.attributes import product_attributes
 from shelfprice.operators.matching import candidate_pairs, iterative_matching, match_candidates, match_products
 from shelfprice.sources import tables
@@ -96,3 +97,19 @@ def test_many_identical_products_are_matched_in_one_round(spark):
     got = {(r.home_sku, r.rival_sku, r["round"]) for r in iterative_matching(attrs).collect()}
     assert got == {(f"h{i:04}", f"r{i:04}", 1) for i in range(990)} | {("h0990", "s1", 2)}
     assert iterative_matching(attrs.where("source = 'home'")).collect() == []
+
+
+def test_brand_lookup_against_every_alias(spark):
+    """Aliases of any length, in any case and sharing pieces, against comparing each name with each alias."""
+    import random
+    rng = random.Random(4)
+    aliases = {"".join(rng.choices("abÉก", k=rng.randint(1, 6))): f"brand {i % 40}" for i in range(60)}
+    names = {"".join(rng.choices("aBcdéกx ", k=rng.randint(0, 25))) for _ in range(300)} | {"", "a"}
+    got = brand_of_names(spark.createDataFrame([(n,) for n in names], "name string"),
+                         spark.createDataFrame([*aliases.items(), ("", "none")], "alias string, brand string")).collect()
+    want = {}
+    for name in names:
+        inside = [(-len(a), b, a.lower()) for a, b in aliases.items() if a.lower() in name.lower()]
+        if inside:
+            want[name] = min(inside)[1:]
+    assert {r.name: (r.brand, r._matched_alias) for r in got} == want
