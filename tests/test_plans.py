@@ -10,7 +10,7 @@ import pytest
 
 from shelfprice import queries as q
 from shelfprice.operators.compare import latest_day
-from shelfprice.sources import tables
+from shelfprice.sources import payloads, tables
 
 PURE = [
     "source_snapshot", "price_lookup", "browse_listings", "on_sale", "out_of_stock", "available_dates", "source_kpis",
@@ -53,3 +53,17 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     assert "thumbnail_url" not in read and "stock_status" in read
     text = plan(latest_day(tables.listings(spark, root)))
     assert "EqualTo(scraped_date,ScalarSubquery" in text
+
+
+def test_repeated_deliveries_are_dropped_without_shuffling_bodies(spark, data_dir, scratch):
+    """Many files: one row for each repeated id is broadcast. The rows equal those of grouping whole payloads."""
+    rows = tables.payloads(spark, os.path.join(data_dir, "odd"))
+    rows.repartition(64).write.parquet(f"{scratch}/feed_payloads.parquet")
+    landed = tables.payloads(spark, scratch)
+    once = payloads.delivered_once(landed)
+    text = plan(once)
+    assert "BroadcastHashJoin" in text
+    assert not [part for part in text.split("\n\n") if "Exchange" in part.split("\n")[0] and "body" in part]
+    grouped = payloads._first_of_groups(rows).select(*once.columns)
+    assert once.count() == grouped.count() < rows.count()
+    assert once.exceptAll(grouped).isEmpty() and grouped.exceptAll(once).isEmpty()
