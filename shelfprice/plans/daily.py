@@ -1,8 +1,9 @@
 """Daily jobs: match, compare, report, and store the results as insights.
 
 Jobs never read the clock: each stored insight is stamped at a fixed time of its own
-day (``match_time`` and ``report_time``, defaults 19:00 and 19:01), and its id is a hash
-of the job, its type and day, so rerunning a day appends nothing new.
+day (19:00 for match sets, 19:01 for reports). A rerun over the same data appends nothing.
+After late pages changed a day, its match set or report gets a new version, stamped a
+second later than the one before, which readers of the newest insight then see.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.operators import compare as cmp
 from shelfprice.operators import insights as ins
-from shelfprice.operators import matching, prompts, report
+from shelfprice.operators import matching, prompts, report, versions
 from shelfprice.operators.attributes import product_attributes
 from shelfprice.operators.ranking import rank_within
 from shelfprice.schemas import INSIGHT_ANALYSIS, INSIGHT_MATCHES
@@ -55,9 +56,8 @@ def analyze_pricing_run(spark: SparkSession, listings: DataFrame, root: str, ali
     ready = readiness.where(F.col("status") == "ready").select("scraped_date")
     comparison = cmp.compare_matched(pairs.join(ready, "scraped_date", "left_semi"), listings, home, rival).checkpoint()
     reports = report.pricing_report(comparison, listings, aliases, home=home, rival=rival)
-    store.append_insights(spark, root, reports.select(
-        store.insight_id("analyze_pricing", F.lit(INSIGHT_ANALYSIS), F.col("scraped_date")).alias("id"), "insight_type", "content",
-        stamp(F.col("scraped_date"), REPORT_TIME).alias("created_at")))
+    store.append_versions(spark, root, "analyze_pricing", reports.select(
+        "scraped_date", "insight_type", "content", stamp(F.col("scraped_date"), REPORT_TIME).alias("created_at")))
     return cmp.rank_by_gap(comparison)
 
 
@@ -67,7 +67,7 @@ def daily_match_compare_report(spark: SparkSession, listings: DataFrame, aliases
 
     Days without listings on both sides are recorded and skipped. Each processed day
     appends one ``product_matches`` insight (its pairs as JSON) and one
-    ``pricing_analysis`` insight.
+    ``pricing_analysis`` insight, and again one whose content has changed since.
     """
     run_id = run_id or uuid.uuid4().hex
     store.ensure_tables(spark, root)
@@ -89,14 +89,12 @@ def daily_match_compare_report(spark: SparkSession, listings: DataFrame, aliases
         "pos", "home_sku", "rival_sku", "product"))).alias("_s"))
     content = F.to_json(F.transform("_s", lambda x: F.struct(
         x["home_sku"].alias("home_id"), x["rival_sku"].alias("rival_id"), x["product"].alias("product_name"))))
-    store.append_insights(spark, root, days.join(sets, "scraped_date", "left").select(
-        store.insight_id("daily_match_compare", F.lit(INSIGHT_MATCHES), F.col("scraped_date")).alias("id"),
-        F.lit(INSIGHT_MATCHES).alias("insight_type"), F.coalesce(content, F.lit("[]")).alias("content"),
+    store.append_versions(spark, root, "daily_match_compare", days.join(sets, "scraped_date", "left").select(
+        "scraped_date", F.lit(INSIGHT_MATCHES).alias("insight_type"), F.coalesce(content, F.lit("[]")).alias("content"),
         stamp(F.col("scraped_date"), MATCH_TIME).alias("created_at")))
     reports = report.pricing_report(comparison, listings, aliases, home=home, rival=rival, attrs=attrs)
-    store.append_insights(spark, root, _report_of_each(days, reports).select(
-        store.insight_id("daily_match_compare", F.lit(INSIGHT_ANALYSIS), F.col("scraped_date")).alias("id"),
-        F.lit(INSIGHT_ANALYSIS).alias("insight_type"), "content",
+    store.append_versions(spark, root, "daily_match_compare", _report_of_each(days, reports).select(
+        "scraped_date", F.lit(INSIGHT_ANALYSIS).alias("insight_type"), "content",
         stamp(F.col("scraped_date"), REPORT_TIME).alias("created_at")))
     return comparison.select(*cmp.DAILY_COLUMNS)
 
@@ -137,6 +135,21 @@ def restate_comparisons(spark: SparkSession, before: DataFrame, touched: DataFra
     return changed
 
 
+def report_versions(spark: SparkSession, prices: DataFrame, root: str) -> DataFrame:
+    """Every version of each day's comparison in a log of matched prices, each stored with its report.
+
+    A report is stamped with the time its version became valid. Its id depends on day, time
+    and text, so a rerun over the same log stores nothing and earlier reports stay.
+    """
+    changes = versions.comparison_changes(prices).checkpoint()
+    each = versions.report_versions(changes).checkpoint()
+    reports = versions.version_reports(each, changes)
+    store.append_insights(spark, root, reports.select(
+        store.insight_id("report_versions", F.lit(INSIGHT_ANALYSIS), F.col("scraped_date"), F.col("valid_from"), F.col("content")).alias("id"),
+        F.lit(INSIGHT_ANALYSIS).alias("insight_type"), "content", F.col("valid_from").alias("created_at")))
+    return each
+
+
 _LINE = re.compile(r"^- SKU:(?P<sku>.*?) \| (?P<name>.*) \| ฿")
 _VOLUME = re.compile(r"(?i)(\d+(?:\.\d+)?)\s*(มล|ml|ลิตร|l(?![a-z]))")
 _PACK = re.compile(r"(?i)(?:แพ็ค|pack|x)\s*(\d+)")

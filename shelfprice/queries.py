@@ -386,3 +386,12 @@ def restate_comparisons(spark: SparkSession, root: str) -> DataFrame:
     ingest_jobs.merge_observations(spark, observed, work)
     return daily_jobs.restate_comparisons(spark, _l(spark, root), observed.select("scraped_date").distinct(), work,
                                           tables.brand_aliases(spark, root))
+
+
+def report_versions(spark: SparkSession, root: str) -> DataFrame:
+    return daily_jobs.report_versions(spark, tables.read_table(spark, root, "matched_prices"), fresh_dir(spark, "report_versions"))
+
+
+def landed_observations(spark: SparkSession, root: str) -> DataFrame:
+    rows = normalize_ops.landed_observations(tables.payloads(spark, root))
+    return store.log_observations(spark, fresh_dir(spark, "landed_observations"), rows)

@@ -7,6 +7,8 @@ Layout under ``root``:
   so every other partition stays byte-identical.
 - ``insights/``  append-only model replies and reports; ids are deterministic, so a
   rerun of the same day appends nothing new.
+- ``insight_versions/``  which insight holds which version of a day's result, by job.
+- ``observation_log/``  every product of the landed payloads, stamped, before validation.
 - ``quarantine/payloads``, ``quarantine/rows``  rejected inputs with their reason.
 - ``observations/``  the durable log of valid observation rows, by batch.
 - ``skipped/``  days a job did not process, with the reason.
@@ -139,6 +141,42 @@ def append_insights(spark: SparkSession, root: str, rows: DataFrame) -> DataFram
     return new
 
 
+_VERSIONS = "scraped_date date, insight_type string, version int, content_hash long"
+
+
+def append_versions(spark: SparkSession, root: str, job: str, rows: DataFrame) -> DataFrame:
+    """Append the insights of a job (scraped_date, insight_type, content, created_at) that are new or changed.
+
+    A day's insight is stored if its content differs from the newest version that the job
+    stored for this day and type. Version n is stamped n - 1 seconds after ``created_at``, so
+    readers that take the newest insight get it. Earlier versions stay. Returns the new rows.
+    """
+    ensure_tables(spark, root)
+    log = path(root, "insight_versions", f"job={job}")
+    key = ["scraped_date", "insight_type"]
+    known = spark.read.schema(_VERSIONS).parquet(log) if path_exists(spark, log) else spark.createDataFrame([], _VERSIONS)
+    newest = known.groupBy(*key).agg(F.max_by(F.struct("version", "content_hash"), "version").alias("last"))
+    held = F.xxhash64("content")
+    changed = rows.join(newest, key, "left").where(~F.col("last.content_hash").eqNullSafe(held)) \
+        .withColumn("version", F.coalesce(F.col("last.version"), F.lit(0)) + 1).checkpoint()
+    # A run that stops before the version is noted stores the same id again, which adds nothing.
+    new = append_insights(spark, root, changed.select(
+        insight_id(job, F.col("insight_type"), F.col("scraped_date"), F.col("version")).alias("id"), "insight_type", "content",
+        (F.col("created_at") + F.make_dt_interval(secs=F.col("version") - 1)).alias("created_at")))
+    changed.select(*key, "version", held.alias("content_hash")).write.mode("append").parquet(log)
+    return new
+
+
+def log_observations(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Append observations of payloads (source, payload_id) that the log does not hold yet; returns the whole log."""
+    log = path(root, "observation_log")
+    if path_exists(spark, log):
+        held = spark.read.schema(rows.schema).parquet(log).select("source", "payload_id").distinct()
+        rows = rows.join(held, ["source", "payload_id"], "left_anti").select(*rows.columns).checkpoint()
+    rows.write.mode("append").parquet(log)
+    return spark.read.schema(rows.schema).parquet(log)
+
+
 def quarantine(rows: DataFrame, root: str, kind: str, run_id: str) -> None:
     """Keep rejected inputs with their reason under ``quarantine/<kind>/run_id=<run>``."""
     rows.write.mode("overwrite").parquet(path(root, "quarantine", kind, f"run_id={run_id}"))

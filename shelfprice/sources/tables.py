@@ -11,6 +11,7 @@ _NTZ = {
     "price_observations": ["scraped_at", "landed_at"],
     "insights": ["created_at"],
     "feed_payloads": ["captured_at", "landed_at"],
+    "matched_prices": ["recorded_at"],
 }
 
 
