@@ -20,7 +20,9 @@ _SPLIT = r"[^a-z0-9]+"
 
 @dataclass(frozen=True)
 class Rule:
-    """A verdict for URLs whose ``host path`` text matches ``pattern`` and contains ``words``.
+    """A verdict for URLs whose host, a slash and the path match ``pattern`` and contain ``words``.
+
+    A host holds no slash, so the first one in this text ends the host.
 
     Of several matching rules the one with the highest ``rank`` decides, then the smallest name.
     """
@@ -39,12 +41,12 @@ def place_rule(verdict: str, place: str) -> Rule:
     # A path may go on in the middle of its last word, so only the host's words are certain.
     words = tuple(w for w in re.split(_SPLIT, host.lower()) if w)
     quoted = host.lower().replace(".", r"\.")
-    return Rule(place, verdict, rf"^(?:[^ ]*\.)?{quoted} \Q{slash}{path}\E", words, 1000 + len(place), True)
+    return Rule(place, verdict, rf"^(?:[^/]*\.)?{quoted}/\Q{slash}{path}\E", words, 1000 + len(place), True)
 
 
 # Words in host names that mark gambling, drug shops, adult pages and advertising networks.
 UNWANTED = ("casino", "poker", "bets", "betting", "jackpot", "pills", "viagra", "porn", "xxx", "ads", "adserver", "doubleclick")
-UNWANTED_HOSTS = tuple(Rule(f"host word {w}", "block", rf"^[^ ]*\b{w}\b[^ ]* ", (w,)) for w in UNWANTED)
+UNWANTED_HOSTS = tuple(Rule(f"host word {w}", "block", rf"^[^/]*\b{w}\b[^/]*/", (w,)) for w in UNWANTED)
 
 
 def host_of(url: Column) -> Column:
@@ -79,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = UNWANTED_HOSTS, key:
         .groupBy("name", "verdict", "pattern", "rank", "place") \
         .agg(F.min_by("word", F.struct(F.coalesce("urls", F.lit(0)), "word")).alias("word"))
     matched = words.join(small_side(stored(filed)), "word") \
-        .where(F.expr("concat(host, ' ', path) rlike pattern"))
+        .where(F.expr("concat(host, '/', path) rlike pattern"))
     best = matched.groupBy("id").agg(F.min(F.struct(-F.col("rank"), "name", "verdict", "place")).alias("best"))
     judged = places.join(best, "id", "left").select(
         "host", "path", F.when(F.col("best.place"), F.col("best.name")).alias("rule"),
