@@ -17,6 +17,8 @@ from shelfprice.llm.words import gram_hashes, let, word_hashes
 K = 128
 # 48-bit values keep fingerprints short; two n-grams of one text rarely share one.
 _BITS = 48
+# Bytes of the columns that one range of neighbouring rows holds, in tables beyond 200 ranges.
+RANGE_BYTES = 1 << 26
 
 
 def fingerprint(text: Column, size: int = 5, k: int = K) -> Column:
@@ -65,13 +67,18 @@ def as_text(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.lower(F.hex(h)), _BITS // 4, "0")), "")
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str], parts: int = 200) -> DataFrame:
+def with_next(docs: DataFrame, key: str, columns: list[str], parts: int | None = None) -> DataFrame:
     """Add ``next_<column>``: the value in the next row by descending key; the first row follows the last.
 
     Rows are dealt by ranges of the key, and each range also gets the first row of the range
     that follows, so no step sees all rows at once. Null keys come last; rows with equal keys
-    are ordered by the hash of their columns. ``key`` must be numeric.
+    are ordered by the hash of their columns. ``key`` must be numeric. The number of ranges
+    follows the size of the columns, unless ``parts`` sets it.
     """
+    if parts is None:
+        size = sum((F.octet_length(F.col(c).cast("string")) for c in columns), F.lit(0))
+        parts = max(200, (docs.agg(F.sum(size)).first()[0] or 0) // RANGE_BYTES)
+    # Distinct large keys may share a position; it only deals rows to ranges.
     position = F.coalesce(-F.col(key).cast("double"), F.lit(float("inf")))
     placed = docs.withColumn("_at", position)
     quantiles = F.percentile_approx("_at", [i / parts for i in range(1, parts)] or [0.5], 10 * parts)
@@ -86,6 +93,6 @@ def with_next(docs: DataFrame, key: str, columns: list[str], parts: int = 200) -
     there = F.struct(F.col("_host").alias("part"), F.lit(True).alias("guest"), F.col("_wraps").alias("wraps"))
     both = F.when(F.col("_host").isNull(), F.array(here)).otherwise(F.array(here, there))
     spread = placed.join(F.broadcast(hosts), "_at", "left").withColumn("_seat", F.explode(both))
-    order = Window.partitionBy("_seat.part").orderBy("_seat.wraps", "_at", "_seat.guest", F.xxhash64(*columns))
+    order = Window.partitionBy("_seat.part").orderBy("_seat.wraps", F.desc_nulls_last(key), "_seat.guest", F.xxhash64(*columns))
     following = {f"next_{c}": F.lead(c).over(order) for c in columns}
     return spread.withColumns(following).where(~F.col("_seat.guest")).select(*docs.columns, *following)
