@@ -8,6 +8,8 @@ distances.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,23 +37,43 @@ def running_totals(rows: DataFrame, order: list[str], size: str, parts: int | No
                 (F.col("_rows0") + F.col("_no") - 1).alias("number"))
 
 
+def _place_groups(groups: list[tuple[int, int]], shards: int, target: float) -> tuple[dict[int, int], list[int]]:
+    """A shard for each (hash, size) that fits, largest first into the emptiest, and how full the shards are then."""
+    homes, filled = {}, [0] * shards
+    for text_hash, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        home = filled.index(min(filled))
+        if filled[home] + size <= target:
+            homes[text_hash] = home
+            filled[home] += size
+    return homes, filled
+
+
 def shard_documents(docs: DataFrame, shards: int = 16, key: str = "doc_id", text: str = "text",
-                    whole_below: float = 0.05) -> DataFrame:
+                    small: float = 0.05) -> DataFrame:
     """Assign each row to a shard: key, size, text_crc32, shard and slot.
 
     ``size`` is the text's length in UTF-8 bytes plus one; a null text has size one. Shards
-    are numbered from 0 and nearly equal in size; slots count from 0 in each. A group of
-    equal texts stays in one shard unless it is larger than the share ``whole_below`` of a
-    shard; a larger one is cut like other rows. A shard's size is off by at most that share,
-    and by one row at each end. An empty table gives no rows.
+    are numbered from 0 and nearly equal in size; slots count from 0 in each. Equal texts
+    stay together: groups above the share ``small`` of a shard are dealt out first, and the
+    rest fills the shards up, cut between groups. A shard's size is off by at most that
+    share, and by one row at each end. Only a group that no shard has room for is cut like
+    other rows. An empty table gives no rows.
     """
     raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = docs.select(F.col(key).alias("key"), (F.octet_length(raw) + 1).cast("long").alias("size"),
                        F.crc32(raw).alias("text_crc32"), F.xxhash64(raw).alias("text_hash"))
-    line = stored(running_totals(rows.withColumn("tie", F.xxhash64("key")), ["text_hash", "tie", "key"], "size"))
-    total = line.agg(F.sum("size")).first()[0] or 0
-    targets = [total * i // shards for i in range(1, shards)]
+    rows = stored(rows.withColumn("tie", F.xxhash64("key")))
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    target = total / shards
+    # At most shards / small groups are that large.
+    large = rows.groupBy("text_hash").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")) \
+        .where((F.col("size") > small * target) & (F.col("n") > 1)).select("text_hash", "size").collect()
+    homes, filled = _place_groups([tuple(g) for g in large], shards, target)
+    table = docs.sparkSession.createDataFrame(list(homes.items()), "text_hash long, home int")
+    split = rows.join(F.broadcast(table), "text_hash", "left")
 
+    line = stored(running_totals(split.where("home is null").drop("home"), ["text_hash", "tie", "key"], "size"))
+    targets = [round(t) for t in accumulate(target - f for f in filled)][:-1]
     # A cut falls into one row, so at most as many groups as cuts need a closer look.
     crossed = line.where(F.lit(False)) if not targets else line.where(
         F.exists(F.array(*map(F.lit, targets)), lambda t: (F.col("start") <= t) & (t < F.col("start") + F.col("size"))))
@@ -59,11 +81,21 @@ def shard_documents(docs: DataFrame, shards: int = 16, key: str = "doc_id", text
         .groupBy("text_hash").agg(F.min("start").alias("a"), F.max(F.col("start") + F.col("size")).alias("b")).collect()
     cuts = []
     for t in targets:
-        edges = [(g.a, g.b) for g in groups if g.a <= t < g.b and g.b - g.a <= whole_below * total / shards]
+        edges = [(g.a, g.b) for g in groups if g.a <= t < g.b and g.b - g.a <= small * target]
         cuts.append(min(edges[0], key=lambda e: abs(e - t)) if edges else t)
-
     shard = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= F.col("start"))) if cuts else F.lit(0)
     placed = line.withColumn("shard", shard.cast("int"))
-    first = placed.groupBy("shard").agg(F.min("number").alias("first"))
-    return placed.join(F.broadcast(first), "shard").select(
-        F.col("key").alias(key), "size", "text_crc32", "shard", (F.col("number") - F.col("first")).alias("slot"))
+    if homes:
+        # Large groups come after the other rows of their shard.
+        whole = running_totals(split.where("home is not null"), ["home", "text_hash", "tie", "key"], "size")
+        behind = placed.agg(F.count(F.lit(1))).first()[0]
+        placed = placed.withColumn("late", F.lit(0)).unionByName(
+            whole.withColumn("number", F.col("number") + behind).withColumn("late", F.lit(1)).withColumnRenamed("home", "shard"))
+    else:
+        placed = placed.withColumn("late", F.lit(0))
+    placed = stored(placed)
+    # Two rows for each shard at most: where its numbers begin, and how many other rows come before its large groups.
+    first = placed.groupBy("shard", "late").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("n"))
+    ahead = F.coalesce(F.sum("n").over(Window.partitionBy("shard").orderBy("late").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return placed.join(F.broadcast(first.withColumn("ahead", ahead)), ["shard", "late"]).select(
+        F.col("key").alias(key), "size", "text_crc32", "shard", (F.col("number") - F.col("first") + F.col("ahead")).alias("slot"))
