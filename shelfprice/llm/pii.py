@@ -10,7 +10,9 @@ behind a trusted pattern.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,7 +32,6 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"(?<![\w@.+-])[\w@.+-]*[0-9][\w@.+-]*")
 _GROUPS = re.compile(r"(?:(?<=[0-9])[ ()-]{1,4}+[0-9]++(?:[.-][0-9]++)*+(?![\w@+]))*+")
 _WORD = re.compile(r"[^\W\d_]+")
-_CONTEXT = 48
 
 
 def luhn(digits: str) -> bool:
@@ -72,10 +73,24 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _pattern(text: str, start: int) -> str | None:
-    """The two words before a position, lower-cased; None if there are fewer."""
-    words = _WORD.findall(text[max(0, start - _CONTEXT):start])[-2:]
-    return " ".join(words).lower() if len(words) == 2 else None
+class _WordsBefore:
+    """The two words before a position of a text, lower-cased; None if there are fewer."""
+
+    def __init__(self, text: str):
+        self.text, self.spans = text, None
+
+    def __call__(self, at: int) -> str | None:
+        if self.spans is None:
+            self.spans = [m.span() for m in _WORD.finditer(self.text)]
+        known = bisect_left(self.spans, (at,))
+        if known < 2:
+            return None
+        return " ".join(self.text[a:min(b, at)] for a, b in self.spans[known - 2:known]).lower()
+
+
+def _value(text: str) -> str:
+    """What tells values apart: the value in lower case, or a checksum of a long one."""
+    return text.lower() if len(text) <= 64 else hashlib.sha256(text.lower().encode("utf-8", "replace")).hexdigest()
 
 
 def _whole_number(text: str, start: int, end: int, limit: int) -> tuple[int, int]:
@@ -91,8 +106,8 @@ def _whole_number(text: str, start: int, end: int, limit: int) -> tuple[int, int
 
 def mentions(text: str) -> list[dict]:
     """All fixed spans, and other tokens and numbers with a digit (kind -1), with the pattern before each."""
-    spans = fixed_spans(text)
-    found = [{"start": a, "end": b, "kind": k, "pattern": _pattern(text, a), "value": text[a:b].lower()[:256]}
+    spans, pattern = fixed_spans(text), _WordsBefore(text)
+    found = [{"start": a, "end": b, "kind": k, "pattern": pattern(a), "value": _value(text[a:b])}
              for a, b, k in spans]
     at = done = 0
     while m := _TOKEN.search(text, done):
@@ -102,8 +117,8 @@ def mentions(text: str) -> list[dict]:
         if any(a < done and b > start for a, b, _ in spans[max(0, at - 2):at + 4]):
             continue
         start, done = _whole_number(text, start, done, min((a for a, _, _ in spans[at:at + 4] if a >= done), default=len(text)))
-        if before := _pattern(text, start):
-            found.append({"start": start, "end": done, "kind": -1, "pattern": before, "value": text[start:done].lower()[:256]})
+        if before := pattern(start):
+            found.append({"start": start, "end": done, "kind": -1, "pattern": before, "value": _value(text[start:done])})
     return found
 
 
