@@ -17,6 +17,7 @@ from shelfprice.operators import compare as compare_ops
 from shelfprice.operators import conform as conform_ops
 from shelfprice.operators import forecast as forecast_ops
 from shelfprice.operators import history as history_ops
+from shelfprice.operators import inflation as inflation_ops
 from shelfprice.operators import insights as insight_ops
 from shelfprice.operators import listings as listing_ops
 from shelfprice.operators import matching as matching_ops
@@ -25,6 +26,7 @@ from shelfprice.operators import prompts as prompt_ops
 from shelfprice.operators import quality as quality_ops
 from shelfprice.operators import report as report_ops
 from shelfprice.operators import response as response_ops
+from shelfprice.operators import scorecard as scorecard_ops
 from shelfprice.operators import scoring as scoring_ops
 from shelfprice.plans import daily as daily_jobs
 from shelfprice.plans import ingest as ingest_jobs
@@ -395,3 +397,11 @@ def report_versions(spark: SparkSession, root: str) -> DataFrame:
 def landed_observations(spark: SparkSession, root: str) -> DataFrame:
     rows = normalize_ops.landed_observations(tables.payloads(spark, root))
     return store.log_observations(spark, fresh_dir(spark, "landed_observations"), rows)
+
+
+def retailer_inflation(spark: SparkSession, root: str) -> DataFrame:
+    return inflation_ops.retailer_inflation(_l(spark, root))
+
+
+def matcher_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return scorecard_ops.matcher_scorecard(tables.insights(spark, root), _l(spark, root), tables.brand_aliases(spark, root))
