@@ -17,7 +17,7 @@ from shelfprice.llm.words import gram_hashes, let, word_hashes
 K = 128
 # 48-bit values keep fingerprints short; two n-grams of one text rarely share one.
 _BITS = 48
-# Bytes of the columns that one range of neighbouring rows holds, in tables beyond 200 ranges.
+# Bytes of text that one range of neighbouring rows holds, in tables beyond 200 ranges.
 RANGE_BYTES = 1 << 26
 
 
@@ -73,10 +73,11 @@ def with_next(docs: DataFrame, key: str, columns: list[str], parts: int | None =
     Rows are dealt by ranges of the key, and each range also gets the first row of the range
     that follows, so no step sees all rows at once. Null keys come last; rows with equal keys
     are ordered by the hash of their columns. ``key`` must be numeric. The number of ranges
-    follows the size of the columns, unless ``parts`` sets it.
+    follows the size of the texts among the columns, unless ``parts`` sets it.
     """
     if parts is None:
-        size = sum((F.octet_length(F.col(c).cast("string")) for c in columns), F.lit(0))
+        texts = [F.octet_length(c) for c in columns if docs.schema[c].dataType.typeName() == "string"]
+        size = sum((F.coalesce(n, F.lit(0)) for n in texts), F.lit(0)).cast("long")
         parts = max(200, (docs.agg(F.sum(size)).first()[0] or 0) // RANGE_BYTES)
     # Distinct large keys may share a position; it only deals rows to ranges.
     position = F.coalesce(-F.col(key).cast("double"), F.lit(float("inf")))
