@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfprice.functions.variants import field, parse_single_json
+from shelfprice.operators.asof import as_of
 from shelfprice.schemas import INSIGHT_ANALYSIS, INSIGHT_MATCHES, INSIGHT_MATCHES_RAW
 
 JSON_SPACE = "^[ \t\n\r]+|[ \t\n\r]+$"
@@ -59,22 +60,13 @@ def parse_matches(insights: DataFrame, home_key: str = "home_id", rival_key: str
 
 
 def match_set_in_force(insights: DataFrame, days: DataFrame) -> DataFrame:
-    """For each day, the id of the newest valid match set created before the next midnight.
-
-    An as-of lookup without a cross join: day ends and match sets are put on one time
-    line, and each day carries forward the last set seen before it. The time line has
-    one row per day plus one per stored match set, a small table.
-    """
-    sets = insights.where((F.col("insight_type") == INSIGHT_MATCHES) & F.col("created_at").isNotNull()).select(
-        F.col("created_at").alias("t"), F.lit(1).alias("kind"), F.col("id").alias("set_id"),
-        F.lit(None).cast("date").alias("scraped_date"))
-    ends = days.select(
-        F.date_add("scraped_date", 1).cast("timestamp_ntz").alias("t"), F.lit(0).alias("kind"),
-        F.lit(None).cast("long").alias("set_id"), "scraped_date")
-    line = sets.unionByName(ends)
-    w = Window.orderBy("t", "kind", "set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = line.withColumn("in_force", F.last("set_id", ignorenulls=True).over(w))
-    return carried.where(F.col("kind") == 0).select("scraped_date", F.col("in_force").alias("insight_id"))
+    """For each day, the id of the newest match set created before the next midnight; of equal times the largest id."""
+    sets = insights.where(F.col("insight_type") == INSIGHT_MATCHES).select(
+        "insight_type", F.col("created_at").alias("at"), F.col("id").alias("value"))
+    last_moment = F.date_add("scraped_date", 1).cast("timestamp_ntz") - F.expr("interval 1 microsecond")
+    ends = days.select("scraped_date", F.lit(INSIGHT_MATCHES).alias("insight_type"), last_moment.alias("at"))
+    found = as_of(ends, sets, ["insight_type"])
+    return ends.join(found, ["insight_type", "at"], "left").select("scraped_date", F.col("value").alias("insight_id"))
 
 
 def latest_match_set(insights: DataFrame, listings: DataFrame) -> DataFrame:

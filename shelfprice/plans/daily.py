@@ -23,6 +23,7 @@ from shelfprice.operators.attributes import product_attributes
 from shelfprice.operators.ranking import rank_within
 from shelfprice.schemas import INSIGHT_ANALYSIS, INSIGHT_MATCHES
 from shelfprice.sources import store
+from shelfprice.sources.replies import stored_replies
 
 MATCH_TIME = "19:00:00"
 REPORT_TIME = "19:01:00"
@@ -197,13 +198,12 @@ def model_match_run(spark: SparkSession, listings: DataFrame, root: str,
     """Sample both retailers per day, prompt the client, classify each reply and store it.
 
     Returns the stored insight rows of this run (id, insight_type, content, created_at).
-    The replies are written to the store before being read again, since Spark may
-    recompute a frame and so call the client twice.
+    Replies are kept in the store, so a rerun asks only what has none yet.
     """
     store.ensure_tables(spark, root)
     digests = prompts.candidate_digest(listings, sample)
     asks = prompts.match_prompts(digests, template, home, rival)
-    replies = prompts.complete_prompts(asks, client).checkpoint()
+    replies = stored_replies(spark, root, asks, client).checkpoint()
     # A failed call is recorded as a skipped day, so that a later run can still store its reply.
     store.record_skipped(replies.where(F.col("reply").isNull()).select("scraped_date", F.col("error").alias("status")),
                          root, "model_match", uuid.uuid4().hex)

@@ -15,6 +15,7 @@ from shelfprice.operators import basket as basket_ops
 from shelfprice.operators import clusters as cluster_ops
 from shelfprice.operators import compare as compare_ops
 from shelfprice.operators import conform as conform_ops
+from shelfprice.operators import fields as field_ops
 from shelfprice.operators import forecast as forecast_ops
 from shelfprice.operators import history as history_ops
 from shelfprice.operators import inflation as inflation_ops
@@ -405,3 +406,14 @@ def retailer_inflation(spark: SparkSession, root: str) -> DataFrame:
 
 def matcher_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return scorecard_ops.matcher_scorecard(tables.insights(spark, root), _l(spark, root), tables.brand_aliases(spark, root))
+
+
+def feed_schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    return field_ops.feed_schema_changes(tables.payloads(spark, root))
+
+
+def recover_nameless_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Observations that lacked a name, with the one they got, after merging all observations into a seeded history."""
+    work = _seeded_store(spark, root, "recover_nameless_rows")
+    return ingest_jobs.merge_with_recovered_names(spark, tables.observations(spark, root), _l(spark, root), work).select(
+        "payload_id", "pos", "source", "sku", "scraped_date", "scraped_at", "name", "final_price", "reject_reason")

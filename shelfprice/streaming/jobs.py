@@ -18,10 +18,12 @@ from shelfprice.operators.conform import conform_listings
 from shelfprice.operators.listings import source_kpis
 from shelfprice.operators.normalize import as_observations, normalize_documents
 from shelfprice.functions.pricing import is_out_of_stock
+from shelfprice.operators.undercut import alerts_since, pair_gaps
+from shelfprice.session import checkpoint_root, path_exists
 from shelfprice.sources import store
 from shelfprice.sources.payloads import delivered_once, payload_documents, payloads_of_files, rejected_from_documents
 from shelfprice.sources.store import PARTITIONS, partition_filter, path
-from shelfprice.streaming.history import read_log, rebuild_partitions, start_history
+from shelfprice.streaming.history import read_base, read_log, rebuild_partitions, start_history
 
 MAX_BYTES = 1 << 30
 
@@ -265,3 +267,52 @@ def stream_stock_alerts(spark: SparkSession, landing: str, root: str, base: Data
     alerts = spark.read.schema("source string, sku string, stock_status string, prev_status string, "
                                "scraped_date date").parquet(path(root, "alerts")).where(F.col("sku").isNotNull())
     return alerts.select("source", "sku", "scraped_date", "stock_status", "prev_status")
+
+
+def _refresh_undercuts(pairs: DataFrame):
+    def refresh(spark: SparkSession, root: str, seen: list[tuple], batch_id: int) -> None:
+        touched = sorted({day for day, _ in seen if day is not None})
+        if not touched:
+            return
+        write_gaps(pair_gaps(store.read_listings(spark, root).where(F.col("scraped_date").isin(touched)), pairs), root)
+        # A late price may also change what the next day with both prices is compared with.
+        alerts = alerts_since(spark.read.schema(_GAPS).parquet(path(root, "pair_gaps")), touched[0])
+        days = spark.read.parquet(path(root, "seen_partitions")).select("scraped_date").distinct() \
+            .where(F.col("scraped_date") >= touched[0])
+        # A null row for each day makes the write replace days that no longer have alerts, too.
+        rows = alerts.join(days, "scraped_date", "left_semi").unionByName(days, allowMissingColumns=True)
+        (rows.repartition("scraped_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("scraped_date").parquet(path(root, "undercuts")))
+    return refresh
+
+
+_GAPS = "home_sku string, rival_sku string, home_price decimal(10,2), rival_price decimal(10,2), gap decimal(11,2), scraped_date date"
+
+
+def write_gaps(gaps: DataFrame, root: str) -> None:
+    (gaps.repartition("scraped_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("scraped_date").parquet(path(root, "pair_gaps")))
+
+
+def stream_undercut_alerts(spark: SparkSession, landing: str, root: str, base: DataFrame, schema: StructType,
+                           pairs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Matched products on which the rival starts to undercut home, kept current per batch.
+
+    ``pairs`` (home_sku, rival_sku) stay the same for the life of the store. Only days that
+    landed rows name give alerts; late rows may add, change or withdraw them.
+    """
+    checkpoint_root(spark)
+    pairs = pairs.select("home_sku", "rival_sku").distinct().checkpoint()
+    start_history(spark, root, base)
+    if not path_exists(spark, path(root, "_meta", "gaps_seeded")):
+        write_gaps(pair_gaps(read_base(spark, root), pairs), root)
+        spark.range(1).write.mode("overwrite").parquet(path(root, "_meta", "gaps_seeded"))
+    stream_observation_merge(spark, landing, root, base, schema, max_bytes, after=_refresh_undercuts(pairs),
+                             name="undercut_alerts", record_seen=True)
+    if not path_exists(spark, path(root, "undercuts")):
+        return spark.createDataFrame([], _UNDERCUTS)
+    return spark.read.schema(_UNDERCUTS).parquet(path(root, "undercuts")).where(F.col("home_sku").isNotNull())
+
+
+_UNDERCUTS = ("home_sku string, rival_sku string, scraped_date date, home_price decimal(10,2), rival_price decimal(10,2), "
+              "gap decimal(11,2), prev_date date, prev_gap decimal(11,2)")
