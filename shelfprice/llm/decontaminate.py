@@ -104,7 +104,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                  item: str = "item_id", item_text: str = "text", window: int = 15, threshold: float = 0.8) -> DataFrame:
-    """The rows that ``contaminated`` does not name, with all their columns."""
-    leaks = stored(_leaks(docs, benchmark, key, text, item, item_text, window, threshold).select("row_key").distinct())
+                  item: str = "item_id", item_text: str = "text", window: int = 15, threshold: float = 0.8,
+                  fewest: int = 5) -> DataFrame:
+    """The rows that ``contaminated`` does not name, with all their columns.
+
+    Benchmark items of fewer than ``fewest`` words drop nothing, since such phrases are
+    common in clean texts. ``contaminated`` still tells where they occur.
+    """
+    telling = benchmark.where(F.size(word_hashes(F.col(item_text))) >= fewest)
+    leaks = stored(_leaks(docs, telling, key, text, item, item_text, window, threshold).select("row_key").distinct())
     return minus_rows(docs, leaks, key, text)
