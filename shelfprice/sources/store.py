@@ -50,13 +50,18 @@ def read_insights(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(INSIGHT_SCHEMA).parquet(path(root, "insights"))
 
 
-def write_listing_partitions(rows: DataFrame, root: str) -> None:
-    """Replace exactly the (scraped_date, source) partitions present in ``rows``.
+def write_partitions(rows: DataFrame, folder: str) -> None:
+    """Replace exactly the (scraped_date, source) partitions of ``folder`` that are present in ``rows``.
 
     Rows are gathered by partition, and a large partition is spread over several tasks and files.
     """
-    (rows.select("id", *LISTING_COLUMNS).hint("rebalance", *[F.col(c) for c in PARTITIONS]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path(root, "listings")))
+    (rows.hint("rebalance", *[F.col(c) for c in PARTITIONS]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(folder))
+
+
+def write_listing_partitions(rows: DataFrame, root: str) -> None:
+    """Replace exactly the (scraped_date, source) partitions of the history that are present in ``rows``."""
+    write_partitions(rows.select("id", *LISTING_COLUMNS), path(root, "listings"))
 
 
 def seed_listings(spark: SparkSession, root: str, listings: DataFrame) -> None:

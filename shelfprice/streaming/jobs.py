@@ -23,7 +23,7 @@ from shelfprice.session import checkpoint_root, path_exists
 from shelfprice.sources import store
 from shelfprice.sources.payloads import delivered_once, payload_documents, payloads_of_files, rejected_from_documents
 from shelfprice.sources.store import PARTITIONS, partition_filter, path
-from shelfprice.streaming.history import read_base, read_log, rebuild_partitions, start_history
+from shelfprice.streaming.history import fold_batch, read_log, start_history
 
 MAX_BYTES = 1 << 30
 
@@ -89,23 +89,25 @@ def payload_dedup_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 # History upkeep from observation rows or payloads.
-def _log_and_rebuild(spark: SparkSession, root: str, observations: DataFrame, batch_id: int) -> list[tuple]:
-    """Validate one batch, log its rows once, then rebuild the partitions it touched.
+def _log_and_fold(spark: SparkSession, root: str, stream: str, observations: DataFrame, batch_id: int) -> list[tuple]:
+    """Validate one batch, log its rows once, then fold them into the partitions they touch.
 
-    Rows are written to ``rows/batch_id=<n>`` partitioned by (valid, scraped_date, source):
+    Rows are written to ``rows/stream=<name>/batch_id=<n>`` partitioned by (valid, scraped_date, source):
     valid rows are the observation log, the others the quarantine with their reason. The
     partitions a batch saw and touched are read from the folder names, without a job.
     Returns every (scraped_date, source) the batch's rows name, valid or not.
     """
     conformed = conform_listings(observations).withColumn("valid", F.col("reject_reason").isNull())
-    out = path(root, "rows", f"batch_id={batch_id}")
+    out = path(root, "rows", f"stream={stream}", f"batch_id={batch_id}")
     conformed.write.mode("overwrite").partitionBy("valid", *PARTITIONS).parquet(out)
     seen, parts = set(), set()
     for valid, day, source in partition_folders(spark, out):
         seen.add((day, source))
         if valid:
             parts.add((day, source))
-    rebuild_partitions(spark, root, sorted(parts, key=str))
+    if parts:
+        valid_rows = spark.read.schema(conformed.drop("valid", "reject_reason").schema).parquet(path(out, "valid=true"))
+        fold_batch(spark, root, f"{stream}/{batch_id}", valid_rows, sorted(parts, key=str))
     return sorted(seen, key=str)
 
 
@@ -138,10 +140,10 @@ def partition_folders(spark: SparkSession, folder: str) -> list[tuple]:
     return found
 
 
-def _observation_batch(root: str, after=None, record_seen: bool = False):
+def _observation_batch(root: str, stream: str, after=None, record_seen: bool = False):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = _log_and_rebuild(spark, root, batch, batch_id)
+        seen = _log_and_fold(spark, root, stream, batch, batch_id)
         if record_seen:
             spark.createDataFrame(seen, "scraped_date date, source string").write.mode("overwrite").parquet(
                 path(root, "seen_partitions", f"batch_id={batch_id}"))
@@ -160,11 +162,11 @@ def stream_observation_merge(spark: SparkSession, landing: str, root: str, base:
     """
     start_history(spark, root, base)
     query = _run(landed(spark, landing, schema, max_bytes), root, name,
-                 _observation_batch(root, after, record_seen), until_done, every)
+                 _observation_batch(root, name, after, record_seen), until_done, every)
     return store.read_listings(spark, root) if until_done else query
 
 
-def _payload_batch(root: str, home: str, rival: str):
+def _payload_batch(root: str, stream: str, home: str, rival: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         once = delivered_once(batch)
@@ -182,7 +184,7 @@ def _payload_batch(root: str, home: str, rival: str):
         products = normalize_documents(docs, home, rival)
         products.write.mode("overwrite").parquet(path(root, "products", f"batch_id={batch_id}"))
         logged = spark.read.schema(products.schema).parquet(path(root, "products", f"batch_id={batch_id}"))
-        _log_and_rebuild(spark, root, as_observations(logged), batch_id)
+        _log_and_fold(spark, root, stream, as_observations(logged), batch_id)
     return handle
 
 
@@ -196,7 +198,7 @@ def stream_feed_ingest(spark: SparkSession, landing: str, root: str, base: DataF
     """
     start_history(spark, root, base)
     query = _run(landed(spark, landing, schema, max_bytes), root, "feed_ingest",
-                 _payload_batch(root, home, rival), until_done, every)
+                 _payload_batch(root, "feed_ingest", home, rival), until_done, every)
     return store.read_listings(spark, root) if until_done else query
 
 
@@ -213,7 +215,8 @@ def stream_landed_files(spark: SparkSession, folder: str, root: str, base: DataF
     start_history(spark, root, spark.createDataFrame([], store.LISTING_SCHEMA) if base is None else base)
     files = spark.readStream.option("recursiveFileLookup", "true").option("maxBytesPerTrigger", max_bytes) \
         .text(folder, wholetext=True)
-    query = _run(payloads_of_files(files), root, "landed_files", _payload_batch(root, home, rival), until_done, every)
+    query = _run(payloads_of_files(files), root, "landed_files",
+                 _payload_batch(root, "landed_files", home, rival), until_done, every)
     return store.read_listings(spark, root) if until_done else query
 
 
@@ -305,7 +308,7 @@ def stream_undercut_alerts(spark: SparkSession, landing: str, root: str, base: D
     pairs = pairs.select("home_sku", "rival_sku").distinct().checkpoint()
     start_history(spark, root, base)
     if not path_exists(spark, path(root, "_meta", "gaps_seeded")):
-        write_gaps(pair_gaps(read_base(spark, root), pairs), root)
+        write_gaps(pair_gaps(store.read_listings(spark, root), pairs), root)
         spark.range(1).write.mode("overwrite").parquet(path(root, "_meta", "gaps_seeded"))
     stream_observation_merge(spark, landing, root, base, schema, max_bytes, after=_refresh_undercuts(pairs),
                              name="undercut_alerts", record_seen=True)

@@ -62,7 +62,7 @@ def test_ranking_keeps_nothing_in_executor_memory(spark):
 def test_seeding_that_was_cut_short_is_done_over(spark, data_dir, scratch):
     base = tables.listings(spark, os.path.join(data_dir, "sf0.001"))
     work = os.path.join(scratch, "store")
-    base.limit(5).write.partitionBy("scraped_date", "source").parquet(store.path(work, "base"))
+    base.limit(5).write.partitionBy("scraped_date", "source").parquet(store.path(work, "state"))
     store.ensure_tables(spark, work)
     start_history(spark, work, base)
     assert store.read_listings(spark, work).count() == base.count()

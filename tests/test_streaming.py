@@ -1,14 +1,17 @@
-"""A continuously running observation stream ends with the batch merge's history."""
+"""Observation streams end with the batch merge's history, however their rows are batched or interrupted."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfprice import queries as q
+from shelfprice.operators.conform import conform_listings, valid_rows
+from shelfprice.operators.merge import merge_history
 from shelfprice.schemas import LISTING_COLUMNS
-from shelfprice.sources import tables
+from shelfprice.sources import store, tables
 from shelfprice.streaming import jobs
 
 
@@ -31,3 +34,57 @@ def test_running_stream_equals_batch_merge(spark, data_dir, scratch):
     want = sorted(tuple(str(v) for v in r) for r in q.merge_observations_into_history(spark, root)
                   .select(*LISTING_COLUMNS).collect())
     assert got == want
+
+
+def history(df):
+    return sorted(tuple(str(v) for v in r) for r in df.select(*LISTING_COLUMNS).collect())
+
+
+@pytest.fixture
+def scattered(spark, data_dir, scratch):
+    """Observations of two days in twelve files that split products at random; with the history before and after."""
+    root = os.path.join(data_dir, "sf0.001")
+    obs = tables.observations(spark, root)
+    days = [r[0] for r in obs.groupBy("scraped_date").count().orderBy(F.desc("count"), "scraped_date").limit(2).collect()]
+    rows = obs.where(F.col("scraped_date").isin(days)).checkpoint()
+    landing = os.path.join(scratch, "landing")
+    rows.repartition(12, F.rand(7)).write.parquet(landing)
+    base = tables.listings(spark, root).where(F.col("scraped_date").isin(days)).checkpoint()
+    return landing, rows.schema, base, history(merge_history(base, valid_rows(conform_listings(rows))))
+
+
+def test_small_batches_need_only_the_folded_state(spark, scratch, scattered):
+    landing, schema, base, want = scattered
+    work = os.path.join(scratch, "store")
+    files = sorted(f for f in os.listdir(landing) if f.endswith(".parquet"))
+    parts = os.path.join(scratch, "arriving")
+    os.mkdir(parts)
+    for half in (files[:6], files[6:]):
+        for f in half:
+            os.link(os.path.join(landing, f), os.path.join(parts, f))
+        got = jobs.stream_observation_merge(spark, parts, work, base, schema, max_bytes=1)
+        log = os.path.join(work, "rows")
+        assert len(os.listdir(os.path.join(log, "stream=observation_merge"))) == len(half)
+        # Later batches work without the rows logged before.
+        os.rename(log, os.path.join(scratch, f"log-{half[0]}"))
+    assert history(got) == want
+    ids = [r.id for r in got.select("id").collect()]
+    assert None not in ids and len(ids) == len(set(ids))
+
+
+def test_batch_stopped_while_replacing_partitions_is_completed(spark, scratch, scattered, monkeypatch):
+    landing, schema, base, want = scattered
+    work = os.path.join(scratch, "store")
+    replace = store.write_partitions
+
+    def lose_partitions(rows, folder):
+        # A stop after the old partitions went and before the new ones came.
+        replace(rows.withColumn("sku", F.lit("lost")).limit(1), folder)
+        raise RuntimeError("stopped")
+
+    jobs.start_history(spark, work, base)
+    monkeypatch.setattr(store, "write_partitions", lose_partitions)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.stream_observation_merge(spark, landing, work, base, schema)
+    monkeypatch.setattr(store, "write_partitions", replace)
+    assert history(jobs.stream_observation_merge(spark, landing, work, base, schema)) == want
