@@ -21,11 +21,13 @@ from shelfprice.functions.pricing import is_out_of_stock
 from shelfprice.operators.undercut import alerts_since, pair_gaps
 from shelfprice.session import checkpoint_root, path_exists
 from shelfprice.sources import store
-from shelfprice.sources.payloads import delivered_once, payload_documents, payloads_of_files, rejected_from_documents
+from shelfprice.sources.payloads import payload_documents, payloads_of_files, rejected_from_documents
 from shelfprice.sources.store import PARTITIONS, partition_filter, path
 from shelfprice.streaming.history import fold_batch, read_log, start_history
+from shelfprice.streaming.seen import payloads_at, places_of_new, with_place
 
 MAX_BYTES = 1 << 30
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def landed(spark: SparkSession, folder: str, schema: StructType, max_bytes: int = MAX_BYTES) -> DataFrame:
@@ -41,7 +43,14 @@ def _run(stream: DataFrame, root: str, name: str, handler, until_done: bool = Tr
         writer = writer.trigger(availableNow=True)
     elif every:
         writer = writer.trigger(processingTime=every)
-    query = writer.start()
+    # A state may outgrow executor memory, so it is kept in RocksDB. The query copies the setting when it starts.
+    conf = stream.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = writer.start()
+    finally:
+        conf.set(_STATE_STORE, before)
     if until_done:
         query.awaitTermination()
     return query
@@ -166,14 +175,13 @@ def stream_observation_merge(spark: SparkSession, landing: str, root: str, base:
     return store.read_listings(spark, root) if until_done else query
 
 
-def _payload_batch(root: str, stream: str, home: str, rival: str):
+def _payload_batch(root: str, stream: str, read, home: str, rival: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        once = delivered_once(batch)
-        earlier = read_log(spark, root, "payload_log")
-        if earlier is not None:
-            once = once.join(earlier.where(F.col("batch_id") < batch_id).select("payload_id"), "payload_id",
-                             "left_anti")
+        # Written once, since a plan that updates the stream's state must not run twice.
+        places_path = path(root, "payload_places", f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(places_path)
+        once = payloads_at(read(spark.read), spark.read.schema(batch.schema).parquet(places_path))
         once.write.mode("overwrite").parquet(path(root, "payload_log", f"batch_id={batch_id}"))
         fresh = spark.read.schema(once.schema).parquet(path(root, "payload_log", f"batch_id={batch_id}"))
         docs = payload_documents(fresh, home, rival)
@@ -197,8 +205,13 @@ def stream_feed_ingest(spark: SparkSession, landing: str, root: str, base: DataF
     returns the running query.
     """
     start_history(spark, root, base)
-    query = _run(landed(spark, landing, schema, max_bytes), root, "feed_ingest",
-                 _payload_batch(root, "feed_ingest", home, rival), until_done, every)
+
+    def read(reader) -> DataFrame:
+        return with_place(reader.schema(schema).parquet(landing), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+
+    arriving = read(spark.readStream.option("maxBytesPerTrigger", max_bytes))
+    query = _run(places_of_new(arriving), root, "feed_ingest", _payload_batch(root, "feed_ingest", read, home, rival),
+                 until_done, every)
     return store.read_listings(spark, root) if until_done else query
 
 
@@ -213,10 +226,14 @@ def stream_landed_files(spark: SparkSession, folder: str, root: str, base: DataF
     landed files are in; otherwise returns the running query.
     """
     start_history(spark, root, spark.createDataFrame([], store.LISTING_SCHEMA) if base is None else base)
-    files = spark.readStream.option("recursiveFileLookup", "true").option("maxBytesPerTrigger", max_bytes) \
-        .text(folder, wholetext=True)
-    query = _run(payloads_of_files(files), root, "landed_files",
-                 _payload_batch(root, "landed_files", home, rival), until_done, every)
+
+    def read(reader) -> DataFrame:
+        files = payloads_of_files(reader.option("recursiveFileLookup", "true").text(folder, wholetext=True))
+        return with_place(files, F.col("url"), F.lit(0))
+
+    arriving = read(spark.readStream.option("maxBytesPerTrigger", max_bytes))
+    query = _run(places_of_new(arriving), root, "landed_files", _payload_batch(root, "landed_files", read, home, rival),
+                 until_done, every)
     return store.read_listings(spark, root) if until_done else query
 
 
