@@ -10,7 +10,8 @@ Layout under ``root``:
 - ``insight_versions/``  which insight holds which version of a day's result, by job.
 - ``observation_log/``  every product of the landed payloads, stamped, before validation.
 - ``quarantine/payloads``, ``quarantine/rows``  rejected inputs with their reason.
-- ``observations/``  the durable log of valid observation rows, by batch.
+- ``rows/``  the durable log of a stream's observation rows, valid or not, by batch.
+- ``state/``, ``staged/``  that log folded to one row per product and day, and its latest change.
 - ``skipped/``  days a job did not process, with the reason.
 
 The store assumes one writer at a time: the partition swap is not atomic across
