@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfprice.llm.common import stored
+from shelfprice.llm.common import in_blocks, stored
 
 # Splits text as the vocabulary's own tokenizer does: contractions, words, numbers, symbols, space.
 SPLIT = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
@@ -138,16 +138,19 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = tokenizer(ranks_file)
         for batch in batches:
-            out = []
-            for k, t in zip(batch["key"], batch["text"]):
-                ids = np.array([*encoder.encode_ordinary(t or ""), end_id], "<u4")
-                start = 0
-                for piece in range(-(-len(ids) // capacity)):
-                    end = start + ((len(ids) - 1) % capacity + 1 if piece == 0 else capacity)
-                    part = ids[start:end]
-                    out.append((k, piece, start, len(part), zlib.crc32(part.tobytes()), *[part] * keep_ids))
-                    start = end
-            yield pd.DataFrame(out, columns=columns)
+            keys, texts = batch["key"].tolist(), batch["text"].tolist()
+            # Ids take several times the room of their text, so only those of some texts are held at once.
+            for some in in_blocks(texts):
+                out = []
+                for k, t in zip(keys[some], texts[some]):
+                    ids = np.array([*encoder.encode_ordinary(t or ""), end_id], "<u4")
+                    start = 0
+                    for piece in range(-(-len(ids) // capacity)):
+                        end = start + ((len(ids) - 1) % capacity + 1 if piece == 0 else capacity)
+                        part = ids[start:end]
+                        out.append((k, piece, start, len(part), zlib.crc32(part.tobytes()), *[part] * keep_ids))
+                        start = end
+                yield pd.DataFrame(out, columns=columns)
 
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(encode, schema) \
         .withColumnRenamed("key", key)
