@@ -17,6 +17,7 @@ from shelfprice.operators import listings as L
 from shelfprice.operators.approx import approx_distinct_products, approx_price_quantiles
 from shelfprice.operators.clusters import match_edges, product_identity_clusters
 from shelfprice.operators.forecast import forecast_backtest, price_forecast
+from shelfprice.operators.history import observation_conflicts
 from shelfprice.operators.prompts import complete_prompts
 from shelfprice.operators.ranking import rank_within
 from shelfprice.operators.scoring import learned_pair_scorer
@@ -184,3 +185,13 @@ def test_components_of_a_long_chain(spark):
     assert len(got) == 62
     assert {v for k, v in got.items() if "zz" not in k} == {"home:h00"}
     assert got["rival:zz"] == "home:zz"
+
+
+def test_conflicts_tell_rows_apart_without_holding_their_texts(spark):
+    # Made-up rows that differ only in which of two columns is null, and a copy of one of them.
+    rows = [("home", "1", DAY, 2.0, "7", "p", 1, *texts) for texts in (("a", None), (None, "a"), (None, "a"))]
+    got = observation_conflicts(spark.createDataFrame(
+        rows, "source string, sku string, scraped_date date, final_price double, product_id string, payload_id string, pos long, name string, unit string"))
+    assert [tuple(r) for r in got.collect()] == [("home", "1", DAY, 3, 1, 1, 1, 1)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "named_struct(payload_id" in plan and "named_struct(source" not in plan
