@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.operators.attributes import brand_of_names
 from shelfprice.operators.attributes import product_attributes
+from shelfprice.operators import matching
 from shelfprice.operators.matching import candidate_pairs, iterative_matching, match_candidates, match_products
 from shelfprice.sources import tables
 
@@ -113,3 +114,14 @@ def test_brand_lookup_against_every_alias(spark):
         if inside:
             want[name] = min(inside)[1:]
     assert {r.name: (r.brand, r._matched_alias) for r in got} == want
+
+
+def test_distances_are_computed_once_for_all_days_and_blocks(spark):
+    texts = [("home", "soda lime"), ("home", "cola"), ("rival", "soda lemon"), ("rival", "cola zero")]
+    attrs = spark.createDataFrame([(DAY + dt.timedelta(days=d), source, f"{source}{d}{brand}{text}", brand, 330, 1, text)
+                                   for d in range(5) for brand in ("Kira", "Sachai") for source, text in texts],
+                                  "scraped_date date, source string, sku string, brand string, volume_ml int, pack_count int, descriptor string")
+    _, distances = matching._descriptors(attrs, "home", "rival")
+    assert distances.count() == 4
+    got = matching.matched_pairs(attrs).groupBy("distance").count().collect()
+    assert {(r.distance, r["count"]) for r in got} == {(3, 10), (5, 10)}
