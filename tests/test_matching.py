@@ -125,3 +125,11 @@ def test_distances_are_computed_once_for_all_days_and_blocks(spark):
     assert distances.count() == 4
     got = matching.matched_pairs(attrs).groupBy("distance").count().collect()
     assert {(r.distance, r["count"]) for r in got} == {(3, 10), (5, 10)}
+
+
+def test_large_block_is_split_over_tasks_without_losing_pairs(spark):
+    rows = [(source, f"{source}{i}", f"Sachai soda {i % 7} 330 ml") for source, n in (("home", 30), ("rival", 2500)) for i in range(n)]
+    pairs = match_candidates(listing_rows(spark, rows), aliases(spark))
+    tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 30 * 2500 == pairs.select("home_sku", "rival_sku").distinct().count()
+    assert len(tasks) > 1
