@@ -194,4 +194,4 @@ def test_conflicts_tell_rows_apart_without_holding_their_texts(spark):
         rows, "source string, sku string, scraped_date date, final_price double, product_id string, payload_id string, pos long, name string, unit string"))
     assert [tuple(r) for r in got.collect()] == [("home", "1", DAY, 3, 1, 1, 1, 1)]
     plan = got._jdf.queryExecution().optimizedPlan().toString()
-    assert "named_struct(payload_id" in plan and "named_struct(source" not in plan
+    assert "struct(payload_id" in plan and "struct(source" not in plan
