@@ -133,3 +133,22 @@ def test_large_block_is_split_over_tasks_without_losing_pairs(spark):
     tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 30 * 2500 == pairs.select("home_sku", "rival_sku").distinct().count()
     assert len(tasks) > 1
+
+
+def random_attributes(spark, days):
+    import random
+    rng = random.Random(7)
+    return spark.createDataFrame(
+        [(DAY + dt.timedelta(days=20 * d), source, f"{source}{i}", "Kira", 330, 1, "".join(rng.choices("abc", k=rng.randint(0, 5))))
+         for d in range(days) for source in ("home", "rival") for i in range(40)],
+        "scraped_date date, source string, sku string, brand string, volume_ml int, pack_count int, descriptor string")
+
+
+def test_rounds_of_a_block_need_no_joins_and_equal_rounds_of_joins(spark, monkeypatch):
+    attrs, joined = random_attributes(spark, 2), matching._mutual_best
+    monkeypatch.setattr(matching, "_mutual_best", None)
+    in_tasks = {tuple(r) for r in iterative_matching(attrs).collect()}
+    assert len(in_tasks) == 80 and max(r[-1] for r in in_tasks) > 2
+    monkeypatch.setattr(matching, "_mutual_best", joined)
+    monkeypatch.setattr(matching, "TASK_DESCRIPTORS", 0)
+    assert {tuple(r) for r in iterative_matching(attrs, max_rounds=2).collect()} == {r for r in in_tasks if r[-1] <= 2}
