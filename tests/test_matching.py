@@ -152,3 +152,10 @@ def test_rounds_of_a_block_need_no_joins_and_equal_rounds_of_joins(spark, monkey
     monkeypatch.setattr(matching, "_mutual_best", joined)
     monkeypatch.setattr(matching, "TASK_DESCRIPTORS", 0)
     assert {tuple(r) for r in iterative_matching(attrs, max_rounds=2).collect()} == {r for r in in_tasks if r[-1] <= 2}
+
+
+def test_matches_of_a_block_need_no_joins_and_equal_the_first_round(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_mutual_best", None)
+    attrs = random_attributes(spark, 1)
+    first = {(r.home_sku, r.rival_sku) for r in iterative_matching(attrs, max_rounds=1).collect()}
+    assert {(r.home_sku, r.rival_sku) for r in matching.matched_pairs(attrs).collect()} == first
