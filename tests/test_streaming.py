@@ -16,6 +16,7 @@ from shelfprice.operators.merge import merge_history
 from shelfprice.schemas import LISTING_COLUMNS
 from shelfprice.sources import store, tables
 from shelfprice.streaming import jobs
+from shelfprice.streaming.history import fold_batch, start_history
 
 
 def test_running_stream_equals_batch_merge(spark, data_dir, scratch):
@@ -118,3 +119,20 @@ def test_payloads_seen_in_earlier_batches_are_ignored(spark, scratch):
     land("b", [("p2", 1, "H2", 77), ("p4", 0, "H4", 40), (None, 1, "H3", 31)])
     assert run() == first + [("p4", response("H4", 40))]
     assert store.read_listings(spark, work).count() == 4
+
+
+def test_rows_of_a_batch_are_read_once(spark, scratch):
+    """Folding a batch passes its rows on once, although new keys are counted before they get ids."""
+    day, reads = dt.date(2026, 4, 1), spark.sparkContext.accumulator(0)
+
+    def read(name):
+        reads.add(1)
+        return name
+
+    start_history(spark, scratch, spark.createDataFrame([], store.LISTING_SCHEMA))
+    rows = spark.createDataFrame([("home", f"s{i}", f"made-up tea {i}", day, "p", i) for i in range(20)],
+                                 "source string, sku string, name string, scraped_date date, payload_id string, pos long")
+    rows = rows.withColumns({c.name: F.lit(None).cast(c.dataType) for c in store.LISTING_SCHEMA if c.name not in ["id", *rows.columns]})
+    fold_batch(spark, scratch, "log/0", rows.withColumn("name", F.udf(read)("name")), [(day, "home")])
+    assert sorted(r.id for r in store.read_listings(spark, scratch).collect()) == list(range(1, 21))
+    assert reads.value == 20
