@@ -15,6 +15,7 @@ from shelfprice.operators.conform import conform_listings, valid_rows
 from shelfprice.operators.merge import merge_history
 from shelfprice.schemas import LISTING_COLUMNS
 from shelfprice.sources import store, tables
+from shelfprice.streaming import history as upkeep
 from shelfprice.streaming import jobs
 from shelfprice.streaming.history import fold_batch, start_history
 
@@ -136,3 +137,43 @@ def test_rows_of_a_batch_are_read_once(spark, scratch):
     fold_batch(spark, scratch, "log/0", rows.withColumn("name", F.udf(read)("name")), [(day, "home")])
     assert sorted(r.id for r in store.read_listings(spark, scratch).collect()) == list(range(1, 21))
     assert reads.value == 20
+
+
+@pytest.fixture
+def few_listings(spark):
+    """Made-up listings of both retailers on two days."""
+    rows = [{"id": i, "source": ("home", "rival")[i % 2], "sku": f"s{i}", "name": f"made-up tea {i}", "scraped_date": dt.date(2026, 4, 1 + i % 4 // 2)}
+            for i in range(1, 13)]
+    return spark.createDataFrame(rows, store.LISTING_SCHEMA)
+
+
+def _whole_rows(spark, work):
+    """How many whole rows, not only keys, each folder of a store holds."""
+    held = {name: spark.read.schema("name string").option("recursiveFileLookup", "true").parquet(os.path.join(work, name))
+            .where("name IS NOT NULL").count() for name in os.listdir(work)}
+    return {name: n for name, n in held.items() if n}
+
+
+def test_history_is_kept_once(spark, scratch, few_listings):
+    """Seeding writes the history once; a batch writes what it changes to one more place, before putting it in."""
+    start_history(spark, scratch, few_listings)
+    assert _whole_rows(spark, scratch) == {"listings": 12}
+    day = dt.date(2026, 4, 1)
+    rows = few_listings.drop("id").withColumns({"payload_id": F.lit("p"), "pos": F.lit(0).cast("long")})
+    fold_batch(spark, scratch, "log/0", rows, [(day, "home"), (day, "rival")])
+    assert _whole_rows(spark, scratch) == {"listings": 12, "staged": few_listings.where(F.col("scraped_date") == F.lit(day)).count()}
+
+
+def test_much_repeated_keys_fold_like_others(spark, scratch, scattered, monkeypatch):
+    landing, schema, base, want = scattered
+    monkeypatch.setattr(upkeep, "REPEATED", 1)
+    got = jobs.stream_observation_merge(spark, landing, os.path.join(scratch, "store"), base, schema)
+    assert history(got) == want
+    ids = [r.id for r in got.select("id").collect()]
+    assert None not in ids and len(ids) == len(set(ids))
+
+
+def test_seeding_that_stopped_among_partitions_is_done_over(spark, scratch, few_listings):
+    few_listings.limit(5).write.partitionBy("scraped_date", "source").parquet(store.path(scratch, "listings"))
+    start_history(spark, scratch, few_listings)
+    assert history(store.read_listings(spark, scratch)) == history(few_listings)
